@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import customers as cust
 from riskspark.operators import ingest
+from riskspark.operators import profile as prof
+from riskspark.operators import quality
 from riskspark.operators.risk import cluster_profile, label_shares, score_clusters
 from riskspark.operators.segment import Z_FEATURES, rfm_standardized
 from riskspark.plans.output import snapshot_key, write_partition
@@ -23,7 +25,7 @@ from riskspark.plans.risk_table import (
     label_customers,
     materialise,
 )
-from riskspark.schema import CUSTOMER_TABLE_COLUMNS
+from riskspark.schema import CUSTOMER_NUMERIC_FEATURES, CUSTOMER_TABLE_COLUMNS, PROFILED_CATEGORIES, TRANSACTION_COLUMNS
 from riskspark.session import table_path
 from riskspark.sources.tables import read_transactions
 
@@ -125,9 +127,9 @@ def cluster_risk_score_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_
 
 def segment_sizes_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT, k: int = 3) -> DataFrame:
     lab = label_customers(_rfm_table(spark, data_dir, snapshot), k=k)
-    prof = cluster_profile(lab.customers)
-    total = prof.agg(F.sum("customers")).collect()[0][0]
-    return prof.select(
+    profile = cluster_profile(lab.customers)
+    total = profile.agg(F.sum("customers")).collect()[0][0]
+    return profile.select(
         "Cluster",
         "customers",
         (F.col("customers") / F.lit(float(total))).alias("share"),
@@ -155,8 +157,102 @@ def target_distribution_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT
 
 
 def customer_feature_describe_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    from riskspark.operators.profile import describe_columns
-    from riskspark.schema import CUSTOMER_NUMERIC_FEATURES
-
     features = customer_feature_table(_loaded(spark, data_dir), snapshot)
-    return describe_columns(features, CUSTOMER_NUMERIC_FEATURES)
+    return prof.describe_columns(features, CUSTOMER_NUMERIC_FEATURES)
+
+
+# --- exploratory profile of the raw table --------------------------------------------
+
+
+def table_shape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.table_shape(read_transactions(spark, data_dir))
+
+
+def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.column_profile(read_transactions(spark, data_dir))
+
+
+def amount_describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.describe(read_transactions(spark, data_dir), "Amount")
+
+
+def amount_histogram_job(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    return prof.histogram(read_transactions(spark, data_dir), "Amount", bins)
+
+
+def amount_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.kde_curve(read_transactions(spark, data_dir), "Amount")
+
+
+def prebinned_amount_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.kde_curve_prebinned(read_transactions(spark, data_dir), "Amount")
+
+
+def amount_box_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.box_stats(read_transactions(spark, data_dir), "Amount")
+
+
+def amount_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.box_outliers(read_transactions(spark, data_dir), "Amount")
+
+
+def amount_skewness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.skewness(read_transactions(spark, data_dir), "Amount")
+
+
+def approx_amount_quartiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.approx_quartiles(read_transactions(spark, data_dir), "Amount")
+
+
+def signed_log_amount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.signed_log_amounts(read_transactions(spark, data_dir))
+
+
+def top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.top_values(read_transactions(spark, data_dir), PROFILED_CATEGORIES, 10)
+
+
+def category_value_shares_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.value_shares_by_feature(read_transactions(spark, data_dir), PROFILED_CATEGORIES)
+
+
+def value_counts_job(spark: SparkSession, data_dir: str, column: str = "ProductId") -> DataFrame:
+    return prof.value_counts(read_transactions(spark, data_dir), column)
+
+
+def fraud_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.value_shares(read_transactions(spark, data_dir), "FraudResult", "rows")
+
+
+def fraud_rate_by_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.fraud_rate_by(read_transactions(spark, data_dir), ["ProductCategory"])
+
+
+def fraud_rate_by_provider_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.provider_channel_rates(read_transactions(spark, data_dir))
+
+
+def hourly_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.hourly_activity(read_transactions(spark, data_dir))
+
+
+def daily_amount_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.daily_totals(read_transactions(spark, data_dir))
+
+
+def value_amount_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.value_amount_check(read_transactions(spark, data_dir))
+
+
+def duplicate_transaction_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_transactions(spark, data_dir)
+    return prof.duplicate_transaction_ids(raw, TRANSACTION_COLUMNS)
+
+
+def transaction_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows unfit for customer features, written to the quarantine table and returned."""
+    checked = quality.with_reasons(read_transactions(spark, data_dir))
+    bad = quality.quarantined(checked)
+    path = table_path(spark, "transaction_quarantine")
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
