@@ -26,8 +26,12 @@ from riskspark.plans.risk_table import (
     materialise,
 )
 from riskspark.schema import CUSTOMER_NUMERIC_FEATURES, CUSTOMER_TABLE_COLUMNS, PROFILED_CATEGORIES, TRANSACTION_COLUMNS
-from riskspark.session import table_path
-from riskspark.sources.tables import read_transactions
+from riskspark.functions.time import parse_wallclock
+from riskspark.operators.arrival import late_rows
+from riskspark.plans import csv_ingest
+from riskspark.session import source_key, table_path
+from riskspark.sources.csv_exports import scan_csv_lines, typed_transactions, validate_csv_lines
+from riskspark.sources.tables import read_csv_lines, read_risk_runs, read_transactions
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +152,8 @@ def customer_risk_table_job(
     """The flagship: the labelled customer table, written as the snapshot's partition."""
     lab = customer_risk_labelling(read_transactions(spark, data_dir), snapshot, k, seed, rule)
     table = lab.customers.select(*CUSTOMER_TABLE_COLUMNS)
-    return write_partition(table, table_path(spark, "customer_risk_table"), "snapshot", snapshot_key(snapshot))
+    root = table_path(spark, "customer_risk_table", source_key(data_dir))
+    return write_partition(table, root, "snapshot", snapshot_key(snapshot))
 
 
 def target_distribution_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
@@ -253,6 +258,68 @@ def transaction_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows unfit for customer features, written to the quarantine table and returned."""
     checked = quality.with_reasons(read_transactions(spark, data_dir))
     bad = quality.quarantined(checked)
-    path = table_path(spark, "transaction_quarantine")
+    path = table_path(spark, "transaction_quarantine", source_key(data_dir))
     bad.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- CSV export files ------------------------------------------------------------------
+
+
+def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_csv_lines(read_csv_lines(spark, data_dir))
+
+
+def csv_transaction_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the export files not ingested yet, then return every ingested row."""
+    root = table_path(spark, "csv_ingest", source_key(data_dir))
+    csv_ingest.ingest_lines(read_csv_lines(spark, data_dir), root)
+    return csv_ingest.ingested_transactions(spark, root)
+
+
+def late_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = typed_transactions(validate_csv_lines(read_csv_lines(spark, data_dir)))
+    rows = valid.select(
+        "file_name", "line_no", "TransactionId", parse_wallclock("TransactionStartTime").alias("T")
+    )
+    return late_rows(rows, "file_name", "line_no", "T", "TransactionId")
+
+
+def csv_customer_risk_table_job(
+    spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT, k: int = 3, seed: int = 42
+) -> DataFrame:
+    """The labelled customer table computed from the raw CSV export files."""
+    raw = scan_csv_lines(read_csv_lines(spark, data_dir)).select(*TRANSACTION_COLUMNS)
+    lab = customer_risk_labelling(raw, snapshot, k, seed, "as_written")
+    table = lab.customers.select(*CUSTOMER_TABLE_COLUMNS)
+    root = table_path(spark, "csv_customer_risk_table", source_key(data_dir))
+    return write_partition(table, root, "snapshot", snapshot_key(snapshot))
+
+
+# --- scoring runs ------------------------------------------------------------------------
+
+
+def _runs(spark: SparkSession, data_dir: str) -> list:
+    return read_risk_runs(spark, data_dir).orderBy("run_id").collect()
+
+
+def rfm_by_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    activity = materialise(cust.customer_activity(_loaded(spark, data_dir), with_latest=False))
+    return cust.rfm_for_snapshots(activity, [(r["run_id"], r["snapshot_at"]) for r in _runs(spark, data_dir)])
+
+
+def risk_table_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label customers once per scoring run; each run's output replaces its earlier one."""
+    activity = materialise(cust.customer_activity(_loaded(spark, data_dir), with_latest=False))
+    root = table_path(spark, "risk_table_backfill", source_key(data_dir))
+    cols = ["run_id", "CustomerId", "Recency", "Frequency", "Monetary", "is_high_risk"]
+    run_ids = []
+    for run in _runs(spark, data_dir):
+        rfm = materialise(
+            cust.rfm_for_snapshots(activity, [(run["run_id"], run["snapshot_at"])])
+        )
+        lab = label_customers(rfm, k=int(run["clusters"]), seed=int(run["seed"]), rule=run["rule"])
+        write_partition(lab.customers.select(*cols).drop("run_id"), root, "run_id", int(run["run_id"]))
+        run_ids.append(int(run["run_id"]))
+    out = spark.read.parquet(root).where(F.col("run_id").isin(run_ids))
+    return out.select(F.col("run_id").cast("long").alias("run_id"), *cols[1:])
