@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskspark.operators import customers as cust
 from riskspark.operators import ingest
+from riskspark.operators import models
 from riskspark.operators import profile as prof
 from riskspark.operators import quality
 from riskspark.operators.risk import cluster_profile, label_shares, score_clusters
@@ -323,3 +324,166 @@ def risk_table_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
         run_ids.append(int(run["run_id"]))
     out = spark.read.parquet(root).where(F.col("run_id").isin(run_ids))
     return out.select(F.col("run_id").cast("long").alias("run_id"), *cols[1:])
+
+
+# --- models on the labelled customer table -------------------------------------------------
+
+
+def _labelled_split(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    table = customer_risk_table_job(spark, data_dir, snapshot)
+    return models.train_test_split(table.where(F.col("is_high_risk").isNotNull()))
+
+
+def _model_path(spark: SparkSession, data_dir: str, name: str, snapshot) -> str:
+    return table_path(spark, "risk_models", source_key(data_dir), f"snapshot={snapshot_key(snapshot)}", name)
+
+
+def customer_train_test_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    customers = _loaded(spark, data_dir).where(F.col("CustomerId").isNotNull()).select("CustomerId").distinct()
+    return models.train_test_split(customers).select("CustomerId", "split")
+
+
+def _logistic_scores(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    data, features = models.model_features(materialise(_labelled_split(spark, data_dir, snapshot)))
+    model = models.fit_logistic(data.where(F.col("split") == "train"), features)
+    model.write().overwrite().save(_model_path(spark, data_dir, "logistic", snapshot))
+    return models.score(model, data)
+
+
+def risk_logistic_regression_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Logistic risk probability per labelled customer; the fitted pipeline is saved with the snapshot."""
+    return _logistic_scores(spark, data_dir, snapshot)
+
+
+def risk_gradient_boosting_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    data, features = models.model_features(materialise(_labelled_split(spark, data_dir, snapshot)), log_rfm=False)
+    model = models.fit_gbt(data.where(F.col("split") == "train"), features)
+    model.write().overwrite().save(_model_path(spark, data_dir, "gradient_boosting", snapshot))
+    return models.score(model, data)
+
+
+def risk_confusion_matrix_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    return models.confusion_matrix(_logistic_scores(spark, data_dir, snapshot))
+
+
+def woe_iv_risk_label_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    table = customer_risk_table_job(spark, data_dir, snapshot)
+    return models.woe_table(table)
+
+
+def woe_logistic_scorecard_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Scorecard points per labelled customer from logistic regression on WoE-encoded attributes.
+
+    WoE is learnt on the training customers only, so test customers are scored
+    with encodings they did not shape.
+    """
+    data = materialise(_labelled_split(spark, data_dir, snapshot))
+    woe = models.woe_table(data.where(F.col("split") == "train"))
+    encoded, features = models.woe_encode(data, woe)
+    model = models.fit_logistic(encoded.where(F.col("split") == "train"), features)
+    model.write().overwrite().save(_model_path(spark, data_dir, "woe_scorecard", snapshot))
+    scored = models.score(model, encoded)
+    return scored.withColumn("score", models.scorecard_points())
+
+
+def risk_share_by_country_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    table = customer_risk_table_job(spark, data_dir, snapshot)
+    return (
+        table.where(F.col("is_high_risk").isNotNull())
+        .groupBy("CountryCode")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum("is_high_risk").cast("long").alias("high_risk"),
+        )
+        .withColumn("high_risk_share", F.col("high_risk") / F.col("customers"))
+    )
+
+
+def fraud_rate_by_risk_label_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Confirmed fraud of high-risk versus other customers.
+
+    Transactions are reduced to one row per customer before meeting the labels,
+    so the join is between two customer-level tables.
+    """
+    table = customer_risk_table_job(spark, data_dir, snapshot)
+    fraud = F.col("FraudResult")
+    per_customer = (
+        read_transactions(spark, data_dir)
+        .where(F.col("CustomerId").isNotNull())
+        .groupBy("CustomerId")
+        .agg(
+            F.count(fraud).alias("transactions"),
+            F.count(F.when(fraud == 1, F.lit(1))).alias("frauds"),
+        )
+    )
+    labelled = table.where(F.col("is_high_risk").isNotNull()).select("CustomerId", "is_high_risk")
+    joined = labelled.join(per_customer, "CustomerId", "left")
+    return (
+        joined.groupBy("is_high_risk")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.coalesce(F.sum("transactions"), F.lit(0)).cast("long").alias("transactions"),
+            F.coalesce(F.sum("frauds"), F.lit(0)).cast("long").alias("frauds"),
+        )
+        .withColumn("fraud_rate", F.when(F.col("transactions") > 0, F.col("frauds") / F.col("transactions")))
+    )
+
+
+def transaction_profile_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole exploratory profile as one long table.
+
+    Columns: section, item, metric, value (double) and text. Sections: shape,
+    columns (missing-data audit), amount (summary statistics), histogram,
+    density, box, top_categories and fraud_share. The report is written under
+    the output root and read back.
+    """
+    raw = read_transactions(spark, data_dir)
+
+    def long(df: DataFrame, section: str, item, metrics: list[str], text=None) -> DataFrame:
+        """One row per metric; ``item`` is a Column naming what the row describes."""
+        return df.select(
+            F.lit(section).alias("section"),
+            item.cast("string").alias("item"),
+            F.explode(
+                F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+            ).alias("_m"),
+            (F.col(text).cast("string") if text else F.lit(None).cast("string")).alias("text"),
+        ).select("section", "item", "_m.metric", "_m.value", "text")
+
+    parts = [
+        long(prof.table_shape(raw), "shape", F.lit("payment_tx"), ["row_count", "column_count"]),
+        long(
+            prof.column_profile(raw),
+            "columns",
+            F.col("column_name"),
+            ["position", "non_null_count", "null_count"],
+            "data_type",
+        ),
+        long(
+            prof.describe(raw, "Amount"),
+            "amount",
+            F.lit("Amount"),
+            ["count", "mean", "std", "min", "q25", "q50", "q75", "max"],
+        ),
+        long(prof.histogram(raw, "Amount"), "histogram", F.col("bin"), ["lower", "upper", "count"]),
+        long(prof.kde_curve(raw, "Amount"), "density", F.col("point"), ["x", "density", "scaled_count"]),
+        long(
+            prof.box_stats(raw, "Amount"),
+            "box",
+            F.lit("Amount"),
+            ["q1", "median", "q3", "iqr", "lower_fence", "upper_fence", "lower_whisker", "upper_whisker", "outlier_count"],
+        ),
+        long(
+            prof.top_values(raw, PROFILED_CATEGORIES, 10),
+            "top_categories",
+            F.concat_ws("=", "feature", "value"),
+            ["count", "rank"],
+        ),
+        long(prof.value_shares(raw, "FraudResult", "rows"), "fraud_share", F.col("FraudResult"), ["rows", "share"]),
+    ]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    path = table_path(spark, "transaction_profile_report", source_key(data_dir))
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
