@@ -29,10 +29,12 @@ from riskspark.plans.risk_table import (
 from riskspark.schema import CUSTOMER_NUMERIC_FEATURES, CUSTOMER_TABLE_COLUMNS, PROFILED_CATEGORIES, TRANSACTION_COLUMNS
 from riskspark.functions.time import parse_wallclock
 from riskspark.operators.arrival import late_rows
-from riskspark.plans import csv_ingest
+from riskspark.plans import csv_ingest, incremental
 from riskspark.session import source_key, table_path
 from riskspark.sources.csv_exports import scan_csv_lines, typed_transactions, validate_csv_lines
-from riskspark.sources.tables import read_csv_lines, read_risk_runs, read_transactions
+from riskspark.sources.tables import read_csv_lines, read_risk_runs, read_transactions, table_location
+from riskspark.streaming import jobs as stream_jobs
+from riskspark.streaming.sinks import read_transaction_stream
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,3 +489,45 @@ def transaction_profile_report_job(spark: SparkSession, data_dir: str) -> DataFr
     path = table_path(spark, "transaction_profile_report", source_key(data_dir))
     report.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    return table_path(spark, "streaming", name, source_key(data_dir))
+
+
+def _tx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_transaction_stream(spark, table_location(data_dir, "payment_tx"))
+
+
+def streaming_customer_rfm_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    root = _stream_root(spark, "customer_rfm", data_dir)
+    stream_jobs.customer_rfm_stream(_tx_stream(spark, data_dir), root)
+    return stream_jobs.current_customer_rfm(spark, root, snapshot)
+
+
+def streaming_latest_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "latest_attributes", data_dir)
+    stream_jobs.latest_attributes_stream(_tx_stream(spark, data_dir), root)
+    return stream_jobs.current_latest_attributes(spark, root)
+
+
+def streaming_transaction_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "quarantine", data_dir)
+    stream_jobs.quarantine_stream(_tx_stream(spark, data_dir), root)
+    return stream_jobs.current_quarantine(spark, root)
+
+
+def streaming_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _stream_root(spark, "daily_totals", data_dir)
+    stream_jobs.daily_totals_stream(_tx_stream(spark, data_dir), root)
+    return stream_jobs.current_daily_totals(spark, root)
+
+
+def incremental_customer_aggregates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the export batches not applied yet to the persisted customer table, then return it."""
+    root = table_path(spark, "incremental_customer_aggregates", source_key(data_dir))
+    version = incremental.apply_batches(read_transactions(spark, data_dir), root)
+    return incremental.current_aggregates(spark, root, version)
