@@ -89,7 +89,13 @@ def transactions_newest_first(raw: DataFrame) -> DataFrame:
     rows = raw.select(
         TRANSACTION_ID, "CustomerId", parse_wallclock(START_TIME).alias("start_time"), "Amount"
     )
-    ordered = rows.orderBy(F.col("start_time").desc_nulls_last(), F.col(TRANSACTION_ID).asc_nulls_last())
+    ordered = rows.orderBy(
+        F.col("start_time").desc_nulls_last(),
+        F.col(TRANSACTION_ID).asc_nulls_last(),
+        # Reruns give rows that tie on time and id the same positions.
+        F.col("CustomerId").asc_nulls_last(),
+        F.col("Amount").asc_nulls_last(),
+    )
     return with_sorted_position(ordered, "position").select(
         "position", TRANSACTION_ID, "CustomerId", "start_time", "Amount"
     )

@@ -6,6 +6,6 @@ WITH tx AS (
         CASE WHEN isnan(Amount) THEN NULL ELSE Amount END AS A
     FROM payment_tx
 )
-SELECT ROW_NUMBER() OVER (ORDER BY T DESC NULLS LAST, TransactionId ASC NULLS LAST) AS position,
+SELECT ROW_NUMBER() OVER (ORDER BY T DESC NULLS LAST, TransactionId ASC NULLS LAST, CustomerId ASC NULLS LAST, Amount ASC NULLS LAST) AS position,
        TransactionId, CustomerId, T AS start_time, Amount
 FROM tx
