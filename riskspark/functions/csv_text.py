@@ -16,9 +16,10 @@ from riskspark.functions.columns import as_column
 # (exact case) is null, as is an empty field.
 MISSING_TOKENS = ("", "NA", "N/A", "null", "NULL", "None", "nan", "NaN")
 
-# One field per match: a closed double-quoted field (quotes doubled inside), a
-# quoted field left open to the end of the line, or unquoted text up to a comma.
-_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)'
+# One field per match, after the comma that precedes it (the line gets a leading
+# comma, so no match is ever empty): a closed double-quoted field (quotes doubled
+# inside), a quoted field left open to the end of the line, or unquoted text.
+_FIELD_PATTERN = r',("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)'
 
 INTEGER_PATTERN = r"^[+-]?\d+$"
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
@@ -31,7 +32,7 @@ def strip_carriage_return(line) -> Column:
 
 def split_fields(line) -> Column:
     """Raw fields of a CSV line, quotes still on (array<string>)."""
-    return F.regexp_extract_all(as_column(line), F.lit(_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(_FIELD_PATTERN), 1)
 
 
 def unquote(field) -> Column:
