@@ -55,26 +55,48 @@ def fit_standardizer(df: DataFrame, columns: list[str]) -> Standardizer:
     return Standardizer(tuple(columns), means, stds, int(row["_n"]))
 
 
+def _double(x: float) -> str:
+    """An exact SQL double literal (Python's repr round-trips every double)."""
+    return f"{float(x)!r}D"
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _distance_sql(features: list[str], centre) -> str:
+    terms = [f"({_quote(f)} - {_double(c)}) * ({_quote(f)} - {_double(c)})" for f, c in zip(features, centre)]
+    return "(" + " + ".join(terms) + ")"
+
+
+def _min_distance_sql(features: list[str], centres) -> str:
+    dists = [_distance_sql(features, c) for c in centres]
+    return dists[0] if len(dists) == 1 else "least(" + ", ".join(dists) + ")"
+
+
+def _nearest_sql(features: list[str], centres) -> str:
+    if len(centres) == 1:
+        return "0"
+    best = _min_distance_sql(features, centres)
+    dists = [_distance_sql(features, c) for c in centres]
+    cases = " ".join(f"WHEN {d} = {best} THEN {j}" for j, d in enumerate(dists[:-1]))
+    return f"CAST(CASE {cases} ELSE {len(dists) - 1} END AS INT)"
+
+
+# Expressions are built as SQL text: one parse instead of one remote call per
+# operator node, which matters because a fit builds new ones every round.
 def squared_distance(features: list[str], centre) -> Column:
-    return sum(((F.col(f) - F.lit(float(c))) ** 2 for f, c in zip(features, centre)), F.lit(0.0))
+    return F.expr(_distance_sql(features, centre))
 
 
 def min_distance(features: list[str], centres) -> Column:
     """Squared distance to the nearest of the centres."""
-    dists = [squared_distance(features, c) for c in centres]
-    return dists[0] if len(dists) == 1 else F.least(*dists)
+    return F.expr(_min_distance_sql(features, centres))
 
 
 def nearest_centre(features: list[str], centres) -> Column:
     """Index of the nearest centre, the lowest index winning a tie."""
-    dists = [squared_distance(features, c) for c in centres]
-    if len(dists) == 1:
-        return F.lit(0)
-    best = F.least(*dists)
-    expr = F.lit(len(dists) - 1)
-    for j in range(len(dists) - 2, -1, -1):
-        expr = F.when(dists[j] == best, F.lit(j)).otherwise(expr)
-    return expr.cast("int")
+    return F.expr(_nearest_sql(features, centres))
 
 
 def hashed_uniform(seed: int, draw: int, id_col: str) -> Column:
@@ -133,6 +155,25 @@ def _farthest_point(points: DataFrame, features: list[str], id_col: str, centres
     return None
 
 
+def _cluster_sums(points: DataFrame, features: list[str], centres) -> list[tuple[int, tuple[float, ...]]]:
+    """Members and per-feature sums of each cluster, from one global aggregate.
+
+    The nearest centre is computed once per row; the k x (d + 1) conditional
+    sums need no shuffle by cluster, only one partial row per partition.
+    """
+    k = len(centres)
+    tagged = points.selectExpr(f"{_nearest_sql(features, centres)} AS _c", *[_quote(f) for f in features])
+    aggs = []
+    for j in range(k):
+        aggs.append(f"count(CASE WHEN _c = {j} THEN 1 END) AS _n{j}")
+        aggs += [f"sum(CASE WHEN _c = {j} THEN {_quote(f)} END) AS _s{j}_{i}" for i, f in enumerate(features)]
+    row = tagged.selectExpr(*aggs).collect()[0]
+    return [
+        (int(row[f"_n{j}"]), tuple(float(row[f"_s{j}_{i}"] or 0.0) for i in range(len(features))))
+        for j in range(k)
+    ]
+
+
 def fit_kmeans(
     points: DataFrame,
     features: list[str],
@@ -156,21 +197,10 @@ def fit_kmeans(
     converged = False
     while rounds < max_rounds:
         rounds += 1
-        cluster = nearest_centre(features, centres)
-        stats = (
-            points.select(cluster.alias("_c"), *features)
-            .groupBy("_c")
-            .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(f).alias(f) for f in features])
-            .collect()
-        )
-        by_cluster = {r["_c"]: r for r in stats}
-        new_centres = []
-        for j, old in enumerate(centres):
-            r = by_cluster.get(j)
-            if r is None or r["_n"] == 0:
-                new_centres.append(None)
-            else:
-                new_centres.append(tuple(float(r[f]) / r["_n"] for f in features))
+        sums = _cluster_sums(points, features, centres)
+        new_centres = [
+            None if n == 0 else tuple(total / n for total in totals) for n, totals in sums
+        ]
         if any(c is None for c in new_centres):
             kept = [c if c is not None else centres[j] for j, c in enumerate(new_centres)]
             for j, c in enumerate(new_centres):
@@ -189,6 +219,8 @@ def fit_kmeans(
 
 
 RFM_FEATURES = ["Recency", "LogFrequency", "LogMonetary"]
+# Rows of (id, three doubles) per partition of the clustering points: ~50 MB.
+POINTS_PER_PARTITION = 1_000_000
 Z_FEATURES = ["z_recency", "z_log_frequency", "z_log_monetary"]
 
 
@@ -236,6 +268,12 @@ def segment_rfm(rfm: DataFrame, k: int = 3, seed: int = 42, id_col: str = "Custo
             f"{scaler.count} customers have a Recency; at least k={k} are needed to form {k} clusters"
         )
     checkpoint_dir(rfm.sparkSession)
-    points = z.select(id_col, *Z_FEATURES).checkpoint(eager=True)
-    model = fit_kmeans(points, Z_FEATURES, k, seed, id_col)
+    # Every round scans the points: checkpoint them (lineage cut, survives
+    # executor loss) in partitions sized to the row count, and keep them cached.
+    partitions = max(1, -(-scaler.count // POINTS_PER_PARTITION))
+    points = z.select(id_col, *Z_FEATURES).repartition(partitions).checkpoint(eager=True).persist()
+    try:
+        model = fit_kmeans(points, Z_FEATURES, k, seed, id_col)
+    finally:
+        points.unpersist()
     return Segmentation(model, scaler)

@@ -54,28 +54,28 @@ def ingest_lines(lines: DataFrame, root: str) -> str | None:
     if pending.select("file_name").limit(1).count() == 0:
         return None
     run_id = uuid.uuid4().hex[:16]
-    validated = validate_csv_lines(pending)
-    rows = typed_transactions(validated).withColumn(
-        "TransactionStartTime", parse_wallclock("TransactionStartTime")
-    )
-    (
-        rows.withColumn("start_date", F.to_date("TransactionStartTime"))
-        .write.mode("overwrite")
-        .partitionBy("start_date")
-        .parquet(f"{root}/transactions/run_id={run_id}")
-    )
-    (
-        validated.where(F.size("reasons") > 0)
-        .select("file_name", "line_no", F.col("line").alias("text"), F.array_join("reasons", ";").alias("reason"))
-        .write.mode("overwrite")
-        .parquet(f"{root}/quarantine/run_id={run_id}")
-    )
-    (
-        pending.select("file_name")
-        .distinct()
-        .write.mode("overwrite")
-        .parquet(f"{root}/files/run_id={run_id}")
-    )
+    # Parsed once, written three times: valid rows, quarantined lines, ledger.
+    validated = validate_csv_lines(pending).persist()
+    try:
+        rows = typed_transactions(validated).withColumn(
+            "TransactionStartTime", parse_wallclock("TransactionStartTime")
+        )
+        (
+            rows.withColumn("start_date", F.to_date("TransactionStartTime"))
+            .write.mode("overwrite")
+            .partitionBy("start_date")
+            .parquet(f"{root}/transactions/run_id={run_id}")
+        )
+        (
+            validated.where(F.size("reasons") > 0)
+            .select("file_name", "line_no", F.col("line").alias("text"), F.array_join("reasons", ";").alias("reason"))
+            .write.mode("overwrite")
+            .parquet(f"{root}/quarantine/run_id={run_id}")
+        )
+        files = pending.select("file_name").distinct()
+        files.write.mode("overwrite").parquet(f"{root}/files/run_id={run_id}")
+    finally:
+        validated.unpersist()
     return run_id
 
 

@@ -282,8 +282,9 @@ def csv_transaction_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = typed_transactions(validate_csv_lines(read_csv_lines(spark, data_dir)))
-    rows = valid.select(
-        "file_name", "line_no", "TransactionId", parse_wallclock("TransactionStartTime").alias("T")
+    # The parsed lines feed both levels of the running maximum: parse them once.
+    rows = materialise(
+        valid.select("file_name", "line_no", "TransactionId", parse_wallclock("TransactionStartTime").alias("T"))
     )
     return late_rows(rows, "file_name", "line_no", "T", "TransactionId")
 
