@@ -61,16 +61,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+# Bumped whenever the layout or meaning of written tables changes, so state
+# written by an older release is never taken up as if it were current.
+TABLE_FORMAT = "v1"
+
+
 def output_root(spark: SparkSession) -> str:
-    """Root folder for tables the jobs write.
+    """Root folder for tables and restart state the jobs write.
 
-    ``spark.riskspark.outputDir`` when set, else a ``riskspark-tables`` folder
-    beside the checkpoint folder's files.
+    ``spark.riskspark.outputDir`` when set; else ``riskspark-tables/<format>``
+    under the configured ``spark.checkpoint.dir`` (the stable base folder, not
+    the per-application subfolder Spark adds, so restarts in a new application
+    find their ledgers and checkpoints); in local mode without either, under
+    the session's temporary checkpoint folder.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/riskspark-tables"
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+    if not base:
+        base = checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/riskspark-tables/{TABLE_FORMAT}"
 
 
 def source_key(data_dir: str) -> str:
