@@ -473,15 +473,25 @@ def signed_log_amounts(df: DataFrame) -> DataFrame:
 
 
 def duplicate_transaction_ids(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Ids held by two or more rows; distinct rows compare all columns (null = null, NaN = NaN)."""
-    row = F.struct(*[F.col(c) for c in columns])
-    return (
+    """Ids held by two or more rows; distinct rows compare all columns (null = null, NaN = NaN).
+
+    Rows are hash-partitioned by id once; grouping by (id, all columns) and
+    then by id both reuse that partitioning, so the table is shuffled a
+    single time. Grouping keys treat nulls, and NaNs, as equal.
+    """
+    others = [c for c in columns if c != TRANSACTION_ID]
+    distinct_rows = (
         df.where(F.col(TRANSACTION_ID).isNotNull())
-        .groupBy(TRANSACTION_ID)
+        .repartition(TRANSACTION_ID)
+        .groupBy(TRANSACTION_ID, *others)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    return (
+        distinct_rows.groupBy(TRANSACTION_ID)
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(row).alias("distinct_rows"),
-            F.count_distinct(CUSTOMER_ID).alias("customers"),
+            F.sum("_copies").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.size(F.collect_set(CUSTOMER_ID)).cast("long").alias("customers"),
         )
         .where(F.col("rows") >= 2)
         .select(

@@ -381,7 +381,7 @@ def woe_logistic_scorecard_job(spark: SparkSession, data_dir: str, snapshot=DEFA
     with encodings they did not shape.
     """
     data = materialise(_labelled_split(spark, data_dir, snapshot))
-    woe = models.woe_table(data.where(F.col("split") == "train"))
+    woe = materialise(models.woe_table(data.where(F.col("split") == "train")))
     encoded, features = models.woe_encode(data, woe)
     model = models.fit_logistic(encoded.where(F.col("split") == "train"), features)
     model.write().overwrite().save(_model_path(spark, data_dir, "woe_scorecard", snapshot))

@@ -27,6 +27,14 @@ def build_session(master: str = "local[*]", app_name: str = "riskspark", **conf)
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (one entry per customer, or per day and customer) can
+        # outgrow executor memory; RocksDB keeps it on local disk with
+        # incremental changelog checkpoints.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
