@@ -27,14 +27,20 @@ from pyspark.sql import functions as F
 from riskspark.session import checkpoint_dir
 
 
-def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pid = TaskContext.get().partitionId()
-    running = 0
-    for pdf in batches:
-        cum = pdf["c"].cumsum() + running
-        if len(pdf):
-            running = int(cum.iloc[-1])
-        yield pd.DataFrame({"v": pdf["v"], "c": pdf["c"], "pid": pid, "cum": cum})
+def _running_counts_fn():
+    """The per-partition running count, built here so that it is shipped to the
+    workers by value and needs nothing but pandas and pyspark there."""
+
+    def running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
+        running = 0
+        for pdf in batches:
+            cum = pdf["c"].cumsum() + running
+            if len(pdf):
+                running = int(cum.iloc[-1])
+            yield pd.DataFrame({"v": pdf["v"], "c": pdf["c"], "pid": pid, "cum": cum})
+
+    return running_counts
 
 
 def rank_ranges(values: DataFrame, column: str) -> tuple[DataFrame, int]:
@@ -49,7 +55,7 @@ def rank_ranges(values: DataFrame, column: str) -> tuple[DataFrame, int]:
     )
     checkpoint_dir(values.sparkSession)
     ordered = counts.orderBy("v").checkpoint(eager=True)
-    running = ordered.mapInPandas(_running_counts, "v double, c long, pid int, cum long")
+    running = ordered.mapInPandas(_running_counts_fn(), "v double, c long, pid int, cum long")
     totals = sorted(
         (r["pid"], r["t"]) for r in running.groupBy("pid").agg(F.max("cum").alias("t")).collect()
     )
