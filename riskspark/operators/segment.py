@@ -138,6 +138,61 @@ def _seed_centres(points: DataFrame, features: list[str], id_col: str, k: int, s
     return centres
 
 
+def _local_kmeans(x, ids, uniforms, k: int, max_rounds: int = 1000):
+    """k-means++ start (weighted picks by the same hashed uniforms) and Lloyd rounds in numpy.
+
+    Runs on a bounded sample only, to give the distributed rounds a start
+    close to their fixed point.
+    """
+    import numpy as np
+
+    order = np.lexsort((ids,))
+    x, ids, uniforms = x[order], ids[order], uniforms[order]
+    centres = []
+    for j in range(k):
+        if centres:
+            d = ((x[:, None, :] - np.asarray(centres)[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+        else:
+            d = np.ones(len(x))
+        ok = d > 0
+        if not ok.any():
+            break
+        key = np.where(ok, -np.log(uniforms[:, j]) / np.where(ok, d, 1.0), np.inf)
+        centres.append(x[int(np.argmin(key))].copy())
+    c = np.asarray(centres)
+    for _ in range(max_rounds):
+        d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+        label = d.argmin(axis=1)
+        new = c.copy()
+        for j in range(len(c)):
+            members = x[label == j]
+            if len(members):
+                new[j] = members.mean(axis=0)
+        if np.array_equal(new, c):
+            break
+        c = new
+    return [tuple(float(v) for v in row) for row in c]
+
+
+def _sample_start(points: DataFrame, features: list[str], id_col: str, k: int, seed: int, size: int):
+    """Centres fitted locally on the ``size`` points with the smallest keyed hash (a fixed sample)."""
+    import numpy as np
+
+    rank = hashed_uniform(seed, "sample", id_col)
+    rows = (
+        points.select(
+            id_col, *features, *[hashed_uniform(seed, j, id_col).alias(f"_u{j}") for j in range(k)], rank.alias("_r")
+        )
+        .orderBy("_r", id_col)
+        .limit(size)
+        .collect()
+    )
+    x = np.array([[float(r[f]) for f in features] for r in rows])
+    ids = np.array([str(r[id_col]) for r in rows])
+    uniforms = np.array([[float(r[f"_u{j}"]) for j in range(k)] for r in rows])
+    return _local_kmeans(x, ids, uniforms, k)
+
+
 def _farthest_point(points: DataFrame, features: list[str], id_col: str, centres, taken):
     """The point farthest from its nearest centre, for re-seeding an empty cluster."""
     dist = min_distance(features, centres)
@@ -182,17 +237,26 @@ def fit_kmeans(
     id_col: str = "CustomerId",
     max_rounds: int = 1000,
     tolerance: float = 1e-14,
+    sample_size: int = 10_000,
 ) -> KMeansModel:
     """Fit k-means on the given feature columns (already scaled as wanted).
 
     ``points`` should be materialised (it is scanned once per round); rows with
     a null feature must be filtered out by the caller. Fails with fewer than
-    ``k`` points.
+    ``k`` points. The start comes from k-means run locally on a fixed sample of
+    at most ``sample_size`` points (chosen by keyed hash); with
+    ``sample_size=0`` it is a distributed k-means++ over all points. Either
+    way the distributed rounds run until the partition is stable.
     """
     n = points.count()
     if n < k:
         raise ValueError(f"k-means needs at least k={k} points, got {n}")
-    centres = _seed_centres(points, features, id_col, k, seed)
+    if sample_size:
+        centres = _sample_start(points, features, id_col, k, seed, sample_size)
+        if len(set(centres)) < k:
+            centres = _seed_centres(points, features, id_col, k, seed)
+    else:
+        centres = _seed_centres(points, features, id_col, k, seed)
     rounds = 0
     converged = False
     while rounds < max_rounds:

@@ -22,13 +22,14 @@ def test_standardizer_constant_column_is_zero(spark):
     assert [r["z_x"] for r in s.transform(df).collect()] == [0.0, 0.0, 0.0]
 
 
-def test_kmeans_finds_tight_groups(spark):
+@pytest.mark.parametrize("sample_size", [10_000, 7, 0])
+def test_kmeans_finds_tight_groups(spark, sample_size):
     pts = []
     for g, (cx, cy) in enumerate([(0, 0), (100, 0), (0, 100)]):
         for i in range(10):
             pts.append((f"g{g}-{i}", cx + (i % 3) * 0.1, cy + (i % 2) * 0.1, g))
     df = spark.createDataFrame(pts, "id string, x double, y double, g int")
-    model = fit_kmeans(df, ["x", "y"], 3, seed=42, id_col="id")
+    model = fit_kmeans(df, ["x", "y"], 3, seed=42, id_col="id", sample_size=sample_size)
     assert model.converged
     got = model.assign(df).groupBy("g").agg(F.countDistinct("Cluster").alias("n"), F.min("Cluster").alias("c"))
     rows = got.collect()
