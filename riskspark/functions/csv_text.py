@@ -36,14 +36,14 @@ def split_fields(line) -> Column:
 
 
 def unquote(field) -> Column:
-    """Remove enclosing double quotes and undouble inner quotes."""
+    """Remove enclosing double quotes and undouble inner quotes.
+
+    A field opened by a quote and never closed (a line cut short) keeps the
+    rest of the line.
+    """
     f = as_column(field)
-    quoted = f.startswith('"')
-    closed = (F.length(f) >= 2) & f.endswith('"')
-    inner = F.when(closed, f.substr(F.lit(2), F.length(f) - 2)).otherwise(
-        f.substr(F.lit(2), F.length(f))
-    )
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    inner = F.regexp_extract(f, r'^"(.*?)"?$', 1)
+    return F.when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def null_if_missing(field) -> Column:

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.csv_text import (
-    parse_fields,
+    INTEGER_PATTERN,
+    NUMBER_PATTERN,
+    null_if_missing,
     split_fields,
     strip_carriage_return,
     to_integer,
@@ -47,37 +49,72 @@ SCAN_TEXT_COLUMNS = [
 ]
 
 
+_BOUND_COLUMNS = list(dict.fromkeys([*SCAN_TEXT_COLUMNS, *TRANSACTION_COLUMNS]))
+
+
+def _index_name(column: str) -> str:
+    return f"_i_{column}"
+
+
 def _header_table(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform(split_fields(strip_carriage_return("line")), unquote).alias("_header"),
+    """One row per file: its field count and the 1-based position of every known column."""
+    header = F.transform(split_fields(strip_carriage_return("line")), unquote)
+    return (
+        lines.where(F.col("line_no") == 1)
+        .select("file_name", header.alias("_header"))
+        .select(
+            "file_name",
+            F.size("_header").alias("_n_header"),
+            *[F.array_position("_header", F.lit(c)).cast("int").alias(_index_name(c)) for c in _BOUND_COLUMNS],
+        )
     )
 
 
 def tokenized_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their fields and their file's header.
+    """Data lines with their raw fields and their file's column positions.
 
     Output: ``file_name, line_no, line`` (carriage return dropped), ``_fields``
-    (array, missing tokens null), ``_header`` (array of column names) and the
-    field counts ``_n_fields`` / ``_n_header``. Empty lines are skipped.
+    (raw fields, quotes still on), ``_n_fields``, ``_n_header`` and one
+    ``_i_<column>`` position per known column (0 when the file lacks it).
+    Empty lines are skipped. The header table is one row per file, so it is
+    broadcast once its size is checked.
     """
     text = strip_carriage_return("line")
     data = (
         lines.where(F.col("line_no") > 1)
         .select("file_name", "line_no", text.alias("line"))
         .where(F.col("line") != "")
-        .withColumn("_fields", parse_fields("line"))
-    )
-    joined = join_checked(data, _header_table(lines), "file_name", "inner")
-    return joined.withColumn("_n_fields", F.size("_fields")).withColumn(
-        "_n_header", F.size("_header")
+        .withColumn("_fields", split_fields("line"))
+        .withColumn("_n_fields", F.size("_fields"))
     )
+    return join_checked(data, _header_table(lines), "file_name", "inner", row_bytes=256)
+
 
+def _raw_name(column: str) -> str:
+    return f"_raw_{column}"
 
-def bound_text(column: str) -> Column:
-    """The text a line holds for a named column, null if its file lacks the column."""
-    idx = F.array_position(F.col("_header"), F.lit(column)).cast("int")
-    return F.when(idx > 0, F.try_element_at(F.col("_fields"), idx))
+
+def bound_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with every known column bound by its file's header, as text.
+
+    Columns: ``file_name, line_no, line, _n_fields, _n_header`` and one text
+    column per known column: unquoted, missing tokens as null, null when the
+    file lacks the column or the line is too short. Each step is its own
+    projection over plain columns, so the generated code stays small.
+    """
+    tok = tokenized_lines(lines)
+    keep = ["file_name", "line_no", "line", "_n_fields", "_n_header"]
+    raw = tok.select(
+        *keep,
+        *[
+            F.when(F.col(_index_name(c)) > 0, F.try_element_at(F.col("_fields"), F.col(_index_name(c)))).alias(
+                _raw_name(c)
+            )
+            for c in _BOUND_COLUMNS
+        ],
+    )
+    unquoted = raw.select(*keep, *[unquote(F.col(_raw_name(c))).alias(_raw_name(c)) for c in _BOUND_COLUMNS])
+    return unquoted.select(*keep, *[null_if_missing(F.col(_raw_name(c))).alias(c) for c in _BOUND_COLUMNS])
 
 
 def scan_csv_lines(lines: DataFrame) -> DataFrame:
@@ -87,16 +124,16 @@ def scan_csv_lines(lines: DataFrame) -> DataFrame:
     more is left out. Integer and decimal columns that hold no number become
     null. ``TransactionStartTime`` stays text.
     """
-    tok = tokenized_lines(lines).where(F.col("_n_fields") <= F.col("_n_header"))
+    bound = bound_lines(lines).where(F.col("_n_fields") <= F.col("_n_header"))
     cols = []
     for name in SCAN_TEXT_COLUMNS:
-        raw = bound_text(name)
+        c = F.col(name)
         if name in INTEGER_COLUMNS:
-            raw = to_integer(raw)
+            c = to_integer(c)
         elif name in NUMBER_COLUMNS:
-            raw = to_number(raw)
-        cols.append(raw.alias(name))
-    return tok.select(F.col("file_name"), F.col("line_no").cast("long"), *cols)
+            c = to_number(c)
+        cols.append(c.alias(name))
+    return bound.select(F.col("file_name"), F.col("line_no").cast("long"), *cols)
 
 
 def validate_csv_lines(lines: DataFrame) -> DataFrame:
@@ -107,22 +144,20 @@ def validate_csv_lines(lines: DataFrame) -> DataFrame:
     line_no, line``, the transaction columns as text and ``reasons``
     (empty for valid lines).
     """
-    tok = tokenized_lines(lines)
-    checks = [
-        F.when(F.col("_n_fields") != F.col("_n_header"), F.lit("field_count")),
-    ]
+    bound = bound_lines(lines)
+    checks = [F.when(F.col("_n_fields") != F.col("_n_header"), F.lit("field_count"))]
     for name in INTEGER_COLUMNS:
-        raw = bound_text(name)
-        checks.append(F.when(raw.isNotNull() & to_integer(raw).isNull(), F.lit(f"bad_integer:{name}")))
+        c = F.col(name)
+        checks.append(F.when(c.isNotNull() & ~c.rlike(INTEGER_PATTERN), F.lit(f"bad_integer:{name}")))
     for name in NUMBER_COLUMNS:
-        raw = bound_text(name)
-        checks.append(F.when(raw.isNotNull() & to_number(raw).isNull(), F.lit(f"bad_number:{name}")))
-    return tok.select(
+        c = F.col(name)
+        checks.append(F.when(c.isNotNull() & ~c.rlike(NUMBER_PATTERN), F.lit(f"bad_number:{name}")))
+    return bound.select(
         "file_name",
         F.col("line_no").cast("long").alias("line_no"),
         "line",
-        *[bound_text(name).alias(name) for name in TRANSACTION_COLUMNS],
-        F.filter(F.array(*checks), lambda r: r.isNotNull()).alias("reasons"),
+        *TRANSACTION_COLUMNS,
+        F.array_compact(F.array(*checks)).alias("reasons"),
     )
 
 
