@@ -475,29 +475,32 @@ def signed_log_amounts(df: DataFrame) -> DataFrame:
 def duplicate_transaction_ids(df: DataFrame, columns: list[str]) -> DataFrame:
     """Ids held by two or more rows; distinct rows compare all columns (null = null, NaN = NaN).
 
-    Rows are hash-partitioned by id once; grouping by (id, all columns) and
-    then by id both reuse that partitioning, so the table is shuffled a
-    single time. Grouping keys treat nulls, and NaNs, as equal.
+    Three grouping levels, each pre-aggregated before its shuffle: exact
+    copies collapse map-side into (id, row) counts, those roll up per (id,
+    customer), and then per id. A hot id or a large group of copies never
+    lands whole in one task, and no set of values is collected.
     """
-    others = [c for c in columns if c != TRANSACTION_ID]
-    distinct_rows = (
+    others = [c for c in columns if c not in (TRANSACTION_ID, CUSTOMER_ID)]
+    per_row = (
         df.where(F.col(TRANSACTION_ID).isNotNull())
-        .repartition(TRANSACTION_ID)
-        .groupBy(TRANSACTION_ID, *others)
+        .groupBy(TRANSACTION_ID, CUSTOMER_ID, *others)
         .agg(F.count(F.lit(1)).alias("_copies"))
     )
+    per_customer = per_row.groupBy(TRANSACTION_ID, CUSTOMER_ID).agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+    )
     return (
-        distinct_rows.groupBy(TRANSACTION_ID)
+        per_customer.groupBy(TRANSACTION_ID)
         .agg(
-            F.sum("_copies").alias("rows"),
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.size(F.collect_set(CUSTOMER_ID)).cast("long").alias("customers"),
+            F.sum("_rows").alias("rows"),
+            F.sum("_distinct").alias("distinct_rows"),
+            F.count(CUSTOMER_ID).alias("customers"),
         )
         .where(F.col("rows") >= 2)
         .select(
             TRANSACTION_ID,
-            "rows",
-            "distinct_rows",
+            F.col("rows").cast("long").alias("rows"),
+            F.col("distinct_rows").cast("long").alias("distinct_rows"),
             (F.col("distinct_rows") == 1).alias("exact_repeat"),
             "customers",
         )
