@@ -532,3 +532,39 @@ def incremental_customer_aggregates_job(spark: SparkSession, data_dir: str) -> D
     root = table_path(spark, "incremental_customer_aggregates", source_key(data_dir))
     version = incremental.apply_batches(read_transactions(spark, data_dir), root)
     return incremental.current_aggregates(spark, root, version)
+
+
+def segment_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers' labels move from one scoring run to the next.
+
+    Runs are ordered by snapshot, then run id. For each consecutive pair, one
+    row per (label before, label after) with the number of customers; a null
+    label (no Recency) is its own state. Both sides are customer-level tables
+    of the backfill, joined on the customer per pair.
+    """
+    labels = materialise(risk_table_backfill_job(spark, data_dir).select("run_id", "CustomerId", "is_high_risk"))
+    runs = [int(r["run_id"]) for r in read_risk_runs(spark, data_dir).orderBy("snapshot_at", "run_id").collect()]
+    parts = []
+    for before, after in zip(runs, runs[1:]):
+        a = labels.where(F.col("run_id") == before).select("CustomerId", F.col("is_high_risk").alias("from_label"))
+        b = labels.where(F.col("run_id") == after).select("CustomerId", F.col("is_high_risk").alias("to_label"))
+        parts.append(
+            a.join(b, "CustomerId", "full_outer")
+            .groupBy("from_label", "to_label")
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .select(
+                F.lit(before).cast("long").alias("from_run_id"),
+                F.lit(after).cast("long").alias("to_run_id"),
+                "from_label",
+                "to_label",
+                "customers",
+            )
+        )
+    if not parts:
+        return spark.createDataFrame(
+            [], "from_run_id bigint, to_run_id bigint, from_label int, to_label int, customers bigint"
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

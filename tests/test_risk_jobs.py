@@ -80,3 +80,22 @@ def test_cluster_score_follows_profile(spark, sf0001):
     assert sum(r["high_risk_disengaged"] for r in rows) == 1
     for r in rows:
         assert r["score_as_written"] == r["rank_recency_desc"] - r["rank_frequency"] - r["rank_monetary"]
+
+
+def test_segment_transitions_match_backfill(spark, sf0001):
+    import pandas as pd
+
+    got = jobs.segment_transitions_job(spark, sf0001).toPandas()
+    labels = jobs.risk_table_backfill_job(spark, sf0001).toPandas()
+    runs = spark.read.parquet(f"{sf0001}/risk_runs.parquet").orderBy("snapshot_at", "run_id").toPandas()
+    order = list(runs["run_id"])
+    rows = []
+    for before, after in zip(order, order[1:]):
+        a = labels[labels.run_id == before][["CustomerId", "is_high_risk"]].rename(columns={"is_high_risk": "from_label"})
+        b = labels[labels.run_id == after][["CustomerId", "is_high_risk"]].rename(columns={"is_high_risk": "to_label"})
+        m = a.merge(b, on="CustomerId", how="outer")
+        for (f, t), n in m.fillna(-1).groupby(["from_label", "to_label"]).size().items():
+            rows.append((before, after, None if f == -1 else int(f), None if t == -1 else int(t), int(n)))
+    expected = pd.DataFrame(rows, columns=["from_run_id", "to_run_id", "from_label", "to_label", "customers"])
+    assert compare(got, expected) is None
+    assert got.groupby(["from_run_id", "to_run_id"])["customers"].sum().nunique() == 1
