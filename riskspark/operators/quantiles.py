@@ -1,14 +1,15 @@
 """Exact, linearly interpolated quantiles computed without a single-task merge.
 
 Spark's ``percentile`` aggregate merges a map of every distinct value into one
-task for a global quantile. Here the work stays distributed:
+task for a global quantile. Here the work stays distributed and JVM-side:
 
 1. count rows per distinct value (a partial aggregate and one shuffle);
-2. sort the distinct values globally (range partitioning) and checkpoint them;
-3. inside each partition, a running sum of the counts (Arrow batches through
-   ``mapInPandas``, per-partition only), and one total per partition;
-4. the partition offsets (one number per partition) turn running sums into
-   global rank ranges; the few values covering the wanted ranks are collected.
+2. sort the distinct values globally (range partitioning) and checkpoint them,
+   so every later pass sees the same partitions;
+3. total the counts per partition (one number per partition) to find which
+   partition holds each wanted rank;
+4. a running sum over only those partitions (each bounded by a partition's
+   size) picks the values at the wanted ranks.
 
 The position of quantile p among n sorted values is p(n-1) (0-based); the
 result interpolates between the values at its floor and ceiling.
@@ -17,88 +18,79 @@ result interpolates between the values at its floor and ceiling.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.session import checkpoint_dir
 
 
-def _running_counts_fn():
-    """The per-partition running count, built here so that it is shipped to the
-    workers by value and needs nothing but pandas and pyspark there."""
-
-    def running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        running = 0
-        for pdf in batches:
-            cum = pdf["c"].cumsum() + running
-            if len(pdf):
-                running = int(cum.iloc[-1])
-            yield pd.DataFrame({"v": pdf["v"], "c": pdf["c"], "pid": pid, "cum": cum})
-
-    return running_counts
-
-
-def rank_ranges(values: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """Distinct non-null values with their global 1-based rank range ``[lo, hi]``.
-
-    Returns the DataFrame (columns ``v, c, lo, hi``) and the number of values n.
-    """
+def _sorted_counts(values: DataFrame, column: str) -> DataFrame:
     counts = (
         values.where(F.col(column).isNotNull())
         .groupBy(F.col(column).cast("double").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
     )
     checkpoint_dir(values.sparkSession)
-    ordered = counts.orderBy("v").checkpoint(eager=True)
-    running = ordered.mapInPandas(_running_counts_fn(), "v double, c long, pid int, cum long")
-    totals = sorted(
-        (r["pid"], r["t"]) for r in running.groupBy("pid").agg(F.max("cum").alias("t")).collect()
-    )
-    offsets = {}
-    n = 0
-    for pid, t in totals:
-        offsets[pid] = n
-        n += int(t)
-    if not offsets:
-        return running.select("v", "c", F.col("cum").alias("lo"), F.col("cum").alias("hi")), 0
-    offset = F.element_at(
-        F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]), F.col("pid")
-    )
-    hi = offset + F.col("cum")
-    return running.select("v", "c", (hi - F.col("c") + 1).alias("lo"), hi.alias("hi")), n
+    return counts.orderBy("v").checkpoint(eager=True).withColumn("pid", F.spark_partition_id())
+
+
+class RankedValues:
+    """Distinct values of a column, globally sorted and checkpointed, with per-partition counts."""
+
+    def __init__(self, values: DataFrame, column: str):
+        self.ordered = _sorted_counts(values, column)
+        rows = self.ordered.groupBy("pid").agg(F.sum("c").alias("t")).collect()
+        self.totals = sorted((r["pid"], int(r["t"])) for r in rows)
+        self.n = sum(t for _, t in self.totals)
+
+    def values_at(self, ranks: Sequence[int]) -> dict[int, float]:
+        """The value at each 1-based rank of the sorted values."""
+        wanted: dict[int, list[tuple[int, int]]] = {}
+        offset = 0
+        for pid, t in self.totals:
+            for r in ranks:
+                if offset < r <= offset + t:
+                    wanted.setdefault(pid, []).append((r, r - offset))
+            offset += t
+        if not wanted:
+            return {}
+        # Only the partitions holding a wanted rank are scanned in order; each
+        # is one range of the sort, so no task sees more than one partition.
+        frame = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = self.ordered.where(F.col("pid").isin(list(wanted))).withColumn("cum", F.sum("c").over(frame))
+        cond = None
+        for pid, pairs in wanted.items():
+            for _, local in pairs:
+                c = (F.col("pid") == pid) & (F.col("cum") - F.col("c") < local) & (F.col("cum") >= local)
+                cond = c if cond is None else cond | c
+        found = running.where(cond).select("pid", "v", "c", "cum").collect()
+        out = {}
+        for pid, pairs in wanted.items():
+            for rank, local in pairs:
+                for row in found:
+                    if row["pid"] == pid and row["cum"] - row["c"] < local <= row["cum"]:
+                        out[rank] = float(row["v"])
+        return out
 
 
 def exact_quantiles(values: DataFrame, column: str, probs: Sequence[float]) -> tuple[list, int]:
     """Exact quantiles of a column for each probability; ``None`` when there are no values."""
-    ranges, n = rank_ranges(values, column)
+    ranked = RankedValues(values, column)
+    n = ranked.n
     if n == 0:
         return [None for _ in probs], 0
-    wanted = set()
     positions = []
+    ranks = set()
     for p in probs:
         pos = p * (n - 1)
         lo, hi = math.floor(pos), math.ceil(pos)
         positions.append((pos, lo, hi))
-        wanted.update({lo + 1, hi + 1})
-    cond = None
-    for r in wanted:
-        c = (F.col("lo") <= r) & (F.col("hi") >= r)
-        cond = c if cond is None else cond | c
-    found = ranges.where(cond).select("v", "lo", "hi").collect()
-
-    def at(rank1: int) -> float:
-        for row in found:
-            if row["lo"] <= rank1 <= row["hi"]:
-                return float(row["v"])
-        raise RuntimeError(f"rank {rank1} not found among {n} values")
-
+        ranks.update({lo + 1, hi + 1})
+    at = ranked.values_at(sorted(ranks))
     out = []
     for pos, lo, hi in positions:
-        a, b = at(lo + 1), at(hi + 1)
+        a, b = at[lo + 1], at[hi + 1]
         out.append(a + (pos - lo) * (b - a))
     return out, n
