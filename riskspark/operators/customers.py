@@ -179,6 +179,28 @@ def customer_monthly_activity(loaded: DataFrame) -> DataFrame:
     )
 
 
+def customer_currency_totals(loaded: DataFrame) -> DataFrame:
+    """Per customer and currency: count, signed and absolute totals, debits and credits.
+
+    Amounts are in the transaction's own currency, so the per-customer totals
+    add unlike units whenever a customer pays in more than one. Here each
+    currency is kept apart; rows without a currency form their own (null)
+    group, so a customer's groups still add up to the customer's totals.
+    """
+    amount = _amount()
+    return (
+        loaded.where(F.col(CUSTOMER_ID).isNotNull())
+        .groupBy(CUSTOMER_ID, "CurrencyCode")
+        .agg(
+            F.count(TRANSACTION_ID).alias("transaction_count"),
+            F.coalesce(F.sum(amount), F.lit(0.0)).alias("total_amount"),
+            F.coalesce(F.sum(F.abs(amount)), F.lit(0.0)).alias("monetary"),
+            F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0.0)).alias("debit_total"),
+            F.coalesce(F.sum(F.when(amount < 0, -amount)), F.lit(0.0)).alias("credit_total"),
+        )
+    )
+
+
 def rfm_for_snapshots(activity: DataFrame, runs: list[tuple[int, object]]) -> DataFrame:
     """RFM of every customer as of each ``(run_id, snapshot)``.
 

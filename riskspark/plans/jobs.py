@@ -95,6 +95,10 @@ def customer_monthly_activity_job(spark: SparkSession, data_dir: str) -> DataFra
     return cust.customer_monthly_activity(_loaded(spark, data_dir))
 
 
+def customer_currency_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.customer_currency_totals(_loaded(spark, data_dir))
+
+
 # --- segmentation and the risk label ---------------------------------------------
 
 

@@ -91,3 +91,29 @@ def test_recency_ignores_session_zone_at_daylight_saving(spark):
         assert got["Recency"] == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_currency_totals_keep_currencies_apart(spark):
+    rows = [
+        {"TransactionId": "T1", "CustomerId": "C1", "CurrencyCode": "KES", "Amount": 100.0},
+        {"TransactionId": "T2", "CustomerId": "C1", "CurrencyCode": "KES", "Amount": -30.0},
+        {"TransactionId": "T3", "CustomerId": "C1", "CurrencyCode": "USD", "Amount": 5.0},
+        {"TransactionId": "T4", "CustomerId": "C1", "CurrencyCode": None, "Amount": 2.0},
+        {"TransactionId": None, "CustomerId": "C1", "CurrencyCode": "USD", "Amount": float("nan")},
+        {"TransactionId": "T5", "CustomerId": None, "CurrencyCode": "KES", "Amount": 9.0},
+        {"TransactionId": "T6", "CustomerId": "C2", "CurrencyCode": "KES", "Amount": None},
+    ]
+    loaded = load_transactions(transactions(spark, rows))
+    got = {(r["CustomerId"], r["CurrencyCode"]): r.asDict() for r in cust.customer_currency_totals(loaded).collect()}
+    assert set(got) == {("C1", "KES"), ("C1", "USD"), ("C1", None), ("C2", "KES")}
+    kes = got[("C1", "KES")]
+    assert (kes["transaction_count"], kes["total_amount"], kes["monetary"]) == (2, 70.0, 130.0)
+    assert (kes["debit_total"], kes["credit_total"]) == (100.0, 30.0)
+    usd = got[("C1", "USD")]
+    assert (usd["transaction_count"], usd["total_amount"]) == (1, 5.0)
+    assert got[("C2", "KES")]["total_amount"] == 0.0
+    agg = by_id(cust.customer_aggregates(loaded))
+    for customer, row in agg.items():
+        parts = [r for (c, _), r in got.items() if c == customer]
+        assert math.isclose(sum(r["total_amount"] for r in parts), row["total_amount"], abs_tol=1e-9)
+        assert sum(r["transaction_count"] for r in parts) == row["transaction_count"]
