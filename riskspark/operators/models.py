@@ -87,6 +87,11 @@ def score(model: PipelineModel, customers: DataFrame) -> DataFrame:
     )
 
 
+def predict_probability(model: PipelineModel, customers: DataFrame) -> DataFrame:
+    """Every input column plus risk_probability; needs only the model's feature columns, no label."""
+    return _probability(model.transform(customers)).drop("_raw", "features", "rawPrediction", "probability", "prediction")
+
+
 def confusion_matrix(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Four cells of (actual, predicted) over the test rows, empty cells included."""
     spark = scored.sparkSession

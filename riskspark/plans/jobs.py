@@ -362,6 +362,52 @@ def risk_logistic_regression_job(spark: SparkSession, data_dir: str, snapshot=DE
     return _logistic_scores(spark, data_dir, snapshot)
 
 
+def risk_score_stability_job(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """PSI of the logistic risk probability at each scoring run against the earliest run.
+
+    The model is fitted once, on the training customers of the earliest run
+    (by snapshot, then run id) labelled with that run's rule, k and seed. Every
+    run's customers are then scored with their features as of the run's
+    snapshot, and each run's score distribution is compared with the earliest
+    run's in ``bins`` equal-size bins: the drift check a scorecard gets in
+    production before its scores are trusted at a new date.
+    """
+    from riskspark.operators.stability import stability_index, stability_status
+
+    runs = read_risk_runs(spark, data_dir).orderBy("snapshot_at", "run_id").collect()
+    if not runs:
+        raise ValueError("no scoring runs given")
+    base = runs[0]
+    activity = materialise(cust.customer_activity(_loaded(spark, data_dir), with_latest=False))
+    base_rfm = materialise(cust.with_recency(activity, base["snapshot_at"]))
+    lab = label_customers(base_rfm, k=int(base["clusters"]), seed=int(base["seed"]), rule=base["rule"])
+    labelled = models.train_test_split(lab.customers.where(F.col("is_high_risk").isNotNull()))
+    train, features = models.model_features(labelled.where(F.col("split") == "train"))
+    # L-BFGS scans the training rows once per iteration.
+    model = models.fit_logistic(materialise(train), features)
+    per_run = None
+    for run in runs:
+        part = cust.with_recency(activity, run["snapshot_at"]).withColumn(
+            "run_id", F.lit(int(run["run_id"])).cast("long")
+        )
+        per_run = part if per_run is None else per_run.unionByName(part)
+    inputs, _ = models.model_features(per_run.where(F.col("Recency").isNotNull()))
+    # Scanned twice: for the baseline's quantile edges and for the bin counts.
+    scored = materialise(models.predict_probability(model, inputs).select("run_id", "risk_probability"))
+    psi = stability_index(scored, "run_id", int(base["run_id"]), "risk_probability", bins=bins)
+    config = spark.createDataFrame(
+        [(int(r["run_id"]), r["snapshot_at"]) for r in runs], "run_id long, snapshot_at timestamp_ntz"
+    )
+    return config.join(psi, "run_id", "left").select(
+        "run_id",
+        "snapshot_at",
+        F.lit(int(base["run_id"])).cast("long").alias("base_run_id"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("customers"),
+        "psi",
+        stability_status("psi").alias("stability"),
+    )
+
+
 def risk_gradient_boosting_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     data, features = models.model_features(materialise(_labelled_split(spark, data_dir, snapshot)), log_rfm=False)
     model = models.fit_gbt(data.where(F.col("split") == "train"), features)
