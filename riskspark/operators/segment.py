@@ -282,6 +282,32 @@ def fit_kmeans(
     return KMeansModel(tuple(features), tuple(tuple(c) for c in centres), rounds, converged)
 
 
+def fit_kmeans_mllib(
+    points: DataFrame, features: list[str], k: int, seed: int = 42, max_rounds: int = 300, tolerance: float = 1e-4
+) -> KMeansModel:
+    """Fit with Spark MLlib's ``KMeans`` (k-means|| start), for large k or many features.
+
+    MLlib's start is random and its result can depend on partitioning, so this
+    engine trades the reproducible partition of :func:`fit_kmeans` for MLlib's
+    scalable start. The fitted centres go into the same model type, so
+    assignment is the same nearest-centre projection (lowest index on ties).
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    n = points.count()
+    if n < k:
+        raise ValueError(f"k-means needs at least k={k} points, got {n}")
+    vectors = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points.select(*features))
+    fitted = KMeans(
+        featuresCol="_v", k=k, seed=seed, maxIter=max_rounds, tol=tolerance, initMode="k-means||"
+    ).fit(vectors)
+    rounds = int(fitted.summary.numIter)
+    centres = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters())
+    return KMeansModel(tuple(features), centres, rounds, rounds < max_rounds)
+
+
+ENGINES = ("lloyd", "mllib")
 RFM_FEATURES = ["Recency", "LogFrequency", "LogMonetary"]
 # Rows of (id, three doubles) per partition of the clustering points: ~50 MB.
 POINTS_PER_PARTITION = 1_000_000
@@ -320,12 +346,18 @@ class Segmentation:
         ).drop("LogFrequency", "LogMonetary", *Z_FEATURES)
 
 
-def segment_rfm(rfm: DataFrame, k: int = 3, seed: int = 42, id_col: str = "CustomerId") -> Segmentation:
+def segment_rfm(
+    rfm: DataFrame, k: int = 3, seed: int = 42, id_col: str = "CustomerId", engine: str = "lloyd"
+) -> Segmentation:
     """Fit the RFM segmentation: z-scored Recency, ln(1+F), ln(1+M), then k-means.
 
     ``rfm`` should be materialised by the caller; the fitted points are
-    checkpointed here because every round scans them.
+    checkpointed here because every round scans them. ``engine="lloyd"`` (the
+    default) is the reproducible fit of :func:`fit_kmeans`; ``engine="mllib"``
+    uses :func:`fit_kmeans_mllib`.
     """
+    if engine not in ENGINES:
+        raise ValueError(f"unknown k-means engine {engine!r}; choose one of {ENGINES}")
     z, scaler = rfm_standardized(rfm)
     if scaler.count < k:
         raise ValueError(
@@ -337,7 +369,10 @@ def segment_rfm(rfm: DataFrame, k: int = 3, seed: int = 42, id_col: str = "Custo
     partitions = max(1, -(-scaler.count // POINTS_PER_PARTITION))
     points = z.select(id_col, *Z_FEATURES).repartition(partitions).checkpoint(eager=True).persist()
     try:
-        model = fit_kmeans(points, Z_FEATURES, k, seed, id_col)
+        if engine == "mllib":
+            model = fit_kmeans_mllib(points, Z_FEATURES, k, seed)
+        else:
+            model = fit_kmeans(points, Z_FEATURES, k, seed, id_col)
     finally:
         points.unpersist()
     return Segmentation(model, scaler)

@@ -113,9 +113,10 @@ def rfm_standardized_features_job(spark: SparkSession, data_dir: str, snapshot=D
 
 
 def rfm_kmeans_segments_job(
-    spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT, k: int = 3, seed: int = 42
+    spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT, k: int = 3, seed: int = 42, engine: str = "lloyd"
 ) -> DataFrame:
-    lab = label_customers(_rfm_table(spark, data_dir, snapshot), k=k, seed=seed)
+    """Cluster of every customer with a Recency; ``engine="mllib"`` for large k (see ``segment_rfm``)."""
+    lab = label_customers(_rfm_table(spark, data_dir, snapshot), k=k, seed=seed, engine=engine)
     return lab.customers.where(F.col("Cluster").isNotNull()).select("CustomerId", "Cluster")
 
 

@@ -48,13 +48,16 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def label_customers(rfm: DataFrame, k: int = 3, seed: int = 42, rule: str = "as_written") -> RiskLabelling:
+def label_customers(
+    rfm: DataFrame, k: int = 3, seed: int = 42, rule: str = "as_written", engine: str = "lloyd"
+) -> RiskLabelling:
     """Cluster customers with a Recency and flag the riskiest cluster.
 
     ``rfm`` needs CustomerId, Recency, Frequency and Monetary and should be
     materialised. Customers without Recency get a null Cluster and label.
+    ``engine`` picks the k-means fit (see :func:`segment_rfm`).
     """
-    seg = segment_rfm(rfm, k=k, seed=seed)
+    seg = segment_rfm(rfm, k=k, seed=seed, engine=engine)
     clustered = seg.assign(rfm)
     profile = cluster_profile(clustered)
     high = pick_high_risk_cluster(profile, rule)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators.risk import pick_high_risk_cluster, score_clusters
-from riskspark.operators.segment import fit_kmeans, fit_standardizer, nearest_centre
+from riskspark.operators.segment import fit_kmeans, fit_kmeans_mllib, fit_standardizer, nearest_centre, segment_rfm
 from riskspark.plans.jobs import _rfm_table
 from riskspark.plans.risk_table import label_customers
 
@@ -128,3 +128,34 @@ def test_segmentation_does_not_depend_on_partitioning(spark, sf001, labelled):
     a = {r["CustomerId"]: r["Cluster"] for r in lab.customers.select("CustomerId", "Cluster").collect()}
     b = {r["CustomerId"]: r["Cluster"] for r in again.customers.select("CustomerId", "Cluster").collect()}
     assert a == b
+
+
+def test_mllib_engine_finds_tight_groups(spark):
+    pts = []
+    for g, (cx, cy) in enumerate([(0, 0), (100, 0), (0, 100)]):
+        for i in range(10):
+            pts.append((f"g{g}-{i}", cx + (i % 3) * 0.1, cy + (i % 2) * 0.1, g))
+    df = spark.createDataFrame(pts, "id string, x double, y double, g int")
+    model = fit_kmeans_mllib(df, ["x", "y"], 3, seed=42)
+    assert model.converged and len(model.centres) == 3
+    rows = model.assign(df).groupBy("g").agg(F.countDistinct("Cluster").alias("n"), F.min("Cluster").alias("c")).collect()
+    assert all(r["n"] == 1 for r in rows)
+    assert len({r["c"] for r in rows}) == 3
+
+
+def test_mllib_engine_labels_every_customer_with_a_recency(spark, labelled):
+    rfm, _ = labelled
+    lab = label_customers(rfm, k=3, seed=42, engine="mllib")
+    rows = lab.customers.select("Recency", "Cluster", "is_high_risk").collect()
+    assert {r["Cluster"] for r in rows if r["Recency"] is not None} == {0, 1, 2}
+    for r in rows:
+        if r["Recency"] is None:
+            assert r["Cluster"] is None and r["is_high_risk"] is None
+        else:
+            assert r["is_high_risk"] == int(r["Cluster"] == lab.high_risk_cluster)
+
+
+def test_unknown_engine_is_refused(spark, labelled):
+    rfm, _ = labelled
+    with pytest.raises(ValueError, match="unknown k-means engine"):
+        segment_rfm(rfm, engine="other")
