@@ -58,7 +58,9 @@ def _index_name(column: str) -> str:
 
 def _header_table(lines: DataFrame) -> DataFrame:
     """One row per file: its field count and the 1-based position of every known column."""
-    header = F.transform(split_fields(strip_carriage_return("line")), unquote)
+    header = F.coalesce(
+        F.transform(split_fields(strip_carriage_return("line")), unquote), F.array().cast("array<string>")
+    )
     return (
         lines.where(F.col("line_no") == 1)
         .select("file_name", header.alias("_header"))
@@ -84,7 +86,9 @@ def tokenized_lines(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") > 1)
         .select("file_name", "line_no", text.alias("line"))
         .where(F.col("line") != "")
-        .withColumn("_fields", split_fields("line"))
+        # Non-null by construction: a nullable field count would let the
+        # optimizer infer a null check on it and run the tokeniser twice.
+        .withColumn("_fields", F.coalesce(split_fields("line"), F.array().cast("array<string>")))
         .withColumn("_n_fields", F.size("_fields"))
     )
     return join_checked(data, _header_table(lines), "file_name", "inner", row_bytes=256)

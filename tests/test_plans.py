@@ -22,3 +22,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     schema_line = [line for line in text.splitlines() if "ReadSchema" in line][0]
     assert "ProductId" not in schema_line and "Value" not in schema_line
     assert "CustomerId" in schema_line and "PushedFilters: [IsNotNull(CustomerId)]" in text
+
+
+def test_csv_lines_are_tokenised_once(spark, sf001):
+    from riskspark.sources.csv_exports import scan_csv_lines
+    from riskspark.sources.tables import read_csv_lines
+
+    text = plan(scan_csv_lines(read_csv_lines(spark, sf001)))
+    # One tokeniser over the data lines and one over the header lines; no
+    # inferred filter evaluates it a second time.
+    assert text.count("regexp_extract_all(") == 2
+    assert "isnotnull(size(" not in text
