@@ -334,14 +334,30 @@ def _feature_counts(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def top_values(df: DataFrame, features: list[str] = PROFILED_CATEGORIES, n: int = 10) -> DataFrame:
-    """The ``n`` most frequent values per feature, ties to the lower value; rank 1..n."""
-    counts = _feature_counts(df, features)
-    w = Window.partitionBy("feature").orderBy(F.col("count").desc(), F.col("value").asc())
-    return (
-        counts.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("feature", "value", "count", "rank")
-    )
+    """The ``n`` most frequent values per feature, ties to the lower value; rank 1..n.
+
+    Per feature, one count over that column alone (the columnar scan reads just
+    it, and the count is pre-aggregated before its shuffle), then a
+    sort-with-limit, which Spark runs as a distributed top-k: every partition
+    keeps its own ``n`` best before they are merged, so no task holds all
+    distinct values of a feature. Only the at most ``n`` rows per feature are
+    ranked.
+    """
+    order = [F.col("count").desc(), F.col("value").asc()]
+    top = None
+    for f in features:
+        value = F.col(f).cast("string")
+        part = (
+            df.where(value.isNotNull())
+            .groupBy(value.alias("value"))
+            .agg(F.count(F.lit(1)).alias("count"))
+            .orderBy(*order)
+            .limit(n)
+            .select(F.lit(f).alias("feature"), "value", "count")
+        )
+        top = part if top is None else top.unionByName(part)
+    w = Window.partitionBy("feature").orderBy(*order)
+    return top.withColumn("rank", F.row_number().over(w).cast("int")).select("feature", "value", "count", "rank")
 
 
 def value_shares_by_feature(df: DataFrame, features: list[str] = PROFILED_CATEGORIES) -> DataFrame:

@@ -33,3 +33,13 @@ def test_csv_lines_are_tokenised_once(spark, sf001):
     # inferred filter evaluates it a second time.
     assert text.count("regexp_extract_all(") == 2
     assert "isnotnull(size(" not in text
+
+
+def test_top_values_is_a_distributed_top_k_per_feature(spark, sf001):
+    from riskspark.operators.profile import top_values
+
+    df = top_values(read_transactions(spark, sf001), ["ProductCategory", "ChannelId", "ProviderId"], 10)
+    text = plan(df)
+    assert text.count("TakeOrderedAndProject(limit=10") == 3
+    scans = [line for line in text.splitlines() if "FileScan parquet" in line]
+    assert all(line.split("FileScan parquet [")[1].split("]")[0].count(",") == 0 for line in scans)
