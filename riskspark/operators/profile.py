@@ -378,10 +378,15 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 
 def value_shares(df: DataFrame, column: str, count_name: str = "rows") -> DataFrame:
-    """Rows and share per non-null value (the values are few: labels or flags)."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy(F.lit(0)))
-    return counts.select(column, count_name, (F.col(count_name) / total).alias("share"))
+    """Rows and share per non-null value.
+
+    The total of non-null rows is one global count brought back as a literal,
+    so the shares need no single-task window whatever the number of values.
+    """
+    present = df.where(F.col(column).isNotNull())
+    total = present.agg(F.count(F.lit(1)).alias("n")).collect()[0]["n"]
+    counts = present.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+    return counts.select(column, count_name, (F.col(count_name) / F.lit(float(total))).alias("share"))
 
 
 # --- rates and time series ------------------------------------------------------------------------
