@@ -93,3 +93,36 @@ def test_incremental_aggregates_restart(spark, sf0001):
     got = incremental.current_aggregates(spark, root, v3)
     once = incremental.customer_table(incremental.batch_statistics(raw))
     assert compare(got.toPandas(), once.toPandas(), rel=1e-9, abs_=1e-6) is None
+
+
+def test_epoch_sink_compaction_merges_snapshot_and_later_epochs(spark):
+    from riskspark.streaming.sinks import EpochSink
+
+    root = tempfile.mkdtemp(prefix="sink-")
+    sink = EpochSink(f"{root}/updates")
+    schema = "k string, v long"
+    sink(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    sink(spark.createDataFrame([("a", 2)], schema), 1)
+    assert sink.compact(spark, ["k"], min_new_epochs=3) is None
+    assert sink.compact(spark, ["k"], min_new_epochs=1) == 1
+    sink(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    # A snapshot without its success marker (a compaction that died) is never read.
+    spark.createDataFrame([("a", 99)], schema).write.parquet(f"{sink.compacted_root}/through=2")
+    import os
+
+    os.remove(f"{sink.compacted_root}/through=2/_SUCCESS")
+    assert sink.latest_compaction(spark) == 1
+    got = {r["k"]: r["v"] for r in sink.current(spark, ["k"]).collect()}
+    assert got == {"a": 2, "b": 5, "c": 1}
+    assert sink.compact(spark, ["k"], min_new_epochs=1) == 2
+    assert {r["k"]: r["v"] for r in sink.current(spark, ["k"]).collect()} == got
+
+
+def test_streaming_rfm_with_compaction_every_epoch_equals_batch(spark, staged, monkeypatch):
+    monkeypatch.setattr(sj, "COMPACT_EVERY", 1)
+    raw, _ = staged
+    got = _run_in_waves(spark, staged, sj.customer_rfm_stream, lambda root: sj.current_customer_rfm(spark, root, SNAPSHOT))
+    exp = cust.with_recency(cust.customer_activity(load_transactions(raw), with_latest=False), SNAPSHOT).select(
+        "CustomerId", "last_transaction_time", "Recency", "Frequency", "Monetary"
+    )
+    assert compare(got.toPandas(), exp.toPandas()) is None
