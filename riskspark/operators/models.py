@@ -92,6 +92,30 @@ def predict_probability(model: PipelineModel, customers: DataFrame) -> DataFrame
     return _probability(model.transform(customers)).drop("_raw", "features", "rawPrediction", "probability", "prediction")
 
 
+def model_explanation(model: PipelineModel, features: list[str], name: str) -> list[tuple]:
+    """(model, feature, weight, rank) per input feature of a fitted pipeline.
+
+    For logistic regression the weight is the coefficient on the standardised
+    feature (signed; its size compares across features); for tree ensembles it
+    is the feature importance (non-negative, summing to 1 when the trees
+    split). Rank 1 is the largest absolute weight, ties to the earlier feature.
+    Only one number per feature leaves the fitted model.
+    """
+    last = model.stages[-1]
+    if hasattr(last, "coefficients"):
+        weights = [float(w) for w in last.coefficients.toArray()]
+    elif hasattr(last, "featureImportances"):
+        weights = [float(w) for w in last.featureImportances.toArray()]
+    else:
+        raise ValueError(f"no per-feature weights in {type(last).__name__}")
+    order = sorted(range(len(features)), key=lambda i: (-abs(weights[i]), i))
+    rank = {i: r + 1 for r, i in enumerate(order)}
+    return [(name, features[i], weights[i], rank[i]) for i in range(len(features))]
+
+
+EXPLANATION_SCHEMA = "model string, feature string, weight double, rank int"
+
+
 def confusion_matrix(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Four cells of (actual, predicted) over the test rows, empty cells included."""
     spark = scored.sparkSession

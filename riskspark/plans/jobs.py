@@ -416,6 +416,26 @@ def risk_gradient_boosting_job(spark: SparkSession, data_dir: str, snapshot=DEFA
     return models.score(model, data)
 
 
+def risk_model_explanations_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Which customer features drive each risk model, model by model.
+
+    Both models are fitted on the same training customers as their scoring
+    jobs: the logistic model's standardised coefficients and the boosted
+    trees' feature importances, ranked by size. A model-level explanation
+    computed by Spark's own fitters, in place of per-row explainers.
+    """
+    labelled = materialise(_labelled_split(spark, data_dir, snapshot))
+    train = labelled.where(F.col("split") == "train")
+    lr_data, lr_features = models.model_features(train)
+    logistic = models.fit_logistic(lr_data, lr_features)
+    gbt_data, gbt_features = models.model_features(train, log_rfm=False)
+    trees = models.fit_gbt(gbt_data, gbt_features)
+    rows = models.model_explanation(logistic, lr_features, "logistic_regression") + models.model_explanation(
+        trees, gbt_features, "gradient_boosting"
+    )
+    return spark.createDataFrame(rows, models.EXPLANATION_SCHEMA)
+
+
 def risk_confusion_matrix_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     return models.confusion_matrix(_logistic_scores(spark, data_dir, snapshot))
 

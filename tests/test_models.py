@@ -60,3 +60,36 @@ def test_woe_table(spark, labelled):
         assert sum(r["customers"] for r in rows if r["feature"] == f) == n
         ivs = {r["information_value"] for r in rows if r["feature"] == f}
         assert len(ivs) == 1 and next(iter(ivs)) >= 0
+
+
+def test_model_explanation_round_trips_fitted_weights(spark):
+    # Made-up customers: the label follows x1 only; x2 is noise.
+    rows = [(float(i % 7), float((i * 3) % 5), int(i % 7 >= 4)) for i in range(80)]
+    df = spark.createDataFrame(rows, "x1 double, x2 double, is_high_risk int")
+    logistic = models.fit_logistic(df, ["x1", "x2"])
+    got = models.model_explanation(logistic, ["x1", "x2"], "logistic_regression")
+    coefs = logistic.stages[-1].coefficients.toArray().tolist()
+    assert [(m, f, w) for m, f, w, _ in got] == [("logistic_regression", "x1", coefs[0]), ("logistic_regression", "x2", coefs[1])]
+    assert {f: r for _, f, _, r in got} == ({"x1": 1, "x2": 2} if abs(coefs[0]) >= abs(coefs[1]) else {"x1": 2, "x2": 1})
+    trees = models.fit_gbt(df, ["x1", "x2"])
+    got = models.model_explanation(trees, ["x1", "x2"], "gradient_boosting")
+    importances = trees.stages[-1].featureImportances.toArray().tolist()
+    assert [w for _, _, w, _ in got] == importances
+    assert got[0][3] == 1 and got[0][2] > got[1][2]
+
+
+def test_model_explanations_job_laws(spark, sf0001):
+    from riskspark.plans.jobs import risk_model_explanations_job
+
+    rows = risk_model_explanations_job(spark, sf0001).collect()
+    by_model = {}
+    for r in rows:
+        by_model.setdefault(r["model"], []).append(r)
+    assert set(by_model) == {"logistic_regression", "gradient_boosting"}
+    for model, part in by_model.items():
+        assert sorted(r["rank"] for r in part) == list(range(1, len(part) + 1))
+        ordered = sorted(part, key=lambda r: r["rank"])
+        assert all(abs(a["weight"]) >= abs(b["weight"]) for a, b in zip(ordered, ordered[1:]))
+    trees = by_model["gradient_boosting"]
+    assert all(r["weight"] >= 0 for r in trees)
+    assert math.isclose(sum(r["weight"] for r in trees), 1.0, rel_tol=1e-9)
