@@ -60,8 +60,13 @@ def ingest_lines(lines: DataFrame, root: str) -> str | None:
         rows = typed_transactions(validated).withColumn(
             "TransactionStartTime", parse_wallclock("TransactionStartTime")
         )
+        # Rebalanced by day before the partitioned write: without it every task
+        # writes a file for each day it meets (late rows reach back weeks), so
+        # files grow as tasks x days. AQE splits a day too large for one task
+        # and packs small days together.
         (
             rows.withColumn("start_date", F.to_date("TransactionStartTime"))
+            .hint("rebalance", F.col("start_date"))
             .write.mode("overwrite")
             .partitionBy("start_date")
             .parquet(f"{root}/transactions/run_id={run_id}")

@@ -189,3 +189,20 @@ def test_ingest_restart_adds_nothing_twice(spark, data_root):
     assert csv_ingest.ingested_transactions(spark, root).count() == count
     _, valid = brute_force(_lines(f"{data_root}/sf0.001"))
     assert count == len(valid)
+
+
+def test_ingest_writes_one_file_per_day_from_many_tasks(spark, data_root):
+    import os
+
+    from riskspark.sources.tables import read_csv_lines
+
+    lines = read_csv_lines(spark, f"{data_root}/sf0.01").repartition(6)
+    root = tempfile.mkdtemp(prefix="ingest-test-")
+    run = csv_ingest.ingest_lines(lines, root)
+    per_day = {}
+    for folder, _, files in os.walk(f"{root}/transactions/run_id={run}"):
+        parts = [f for f in files if f.endswith(".parquet")]
+        if parts:
+            per_day[os.path.basename(folder)] = len(parts)
+    # Small days are packed, not split: one file each, however many tasks read the lines.
+    assert len(per_day) > 100 and set(per_day.values()) == {1}
