@@ -74,6 +74,8 @@ def ingest_lines(lines: DataFrame, root: str) -> str | None:
         (
             validated.where(F.size("reasons") > 0)
             .select("file_name", "line_no", F.col("line").alias("text"), F.array_join("reasons", ";").alias("reason"))
+            # A few bad lines per task: packed into files of a useful size.
+            .hint("rebalance")
             .write.mode("overwrite")
             .parquet(f"{root}/quarantine/run_id={run_id}")
         )

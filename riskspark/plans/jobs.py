@@ -267,7 +267,8 @@ def transaction_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = quality.with_reasons(read_transactions(spark, data_dir))
     bad = quality.quarantined(checked)
     path = table_path(spark, "transaction_quarantine", source_key(data_dir))
-    bad.write.mode("overwrite").parquet(path)
+    # Failing rows are a sliver of each scan task: packed into files of a useful size.
+    bad.hint("rebalance").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
