@@ -31,8 +31,15 @@ def strip_carriage_return(line) -> Column:
 
 
 def split_fields(line) -> Column:
-    """Raw fields of a CSV line, quotes still on (array<string>)."""
-    return F.regexp_extract_all(F.concat(F.lit(","), as_column(line)), F.lit(_FIELD_PATTERN), 1)
+    """Raw fields of a CSV line, quotes still on (array<string>).
+
+    A line without a double quote splits at every comma (trailing empty fields
+    kept), which gives the same fields as the quote-aware pattern at a fraction
+    of its cost; only lines holding a quote go through the pattern.
+    """
+    c = as_column(line)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD_PATTERN), 1)
+    return F.when(F.instr(c, '"') > 0, quoted).otherwise(F.split(c, ",", -1))
 
 
 def unquote(field) -> Column:

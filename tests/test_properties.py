@@ -60,3 +60,12 @@ def test_whole_days_rounds_down(spark, times, snapshot):
     ).collect()
     for t, row in zip(times, got):
         assert row["d"] == math.floor((snapshot - t) / dt.timedelta(days=1))
+
+
+@SETTINGS
+@given(lines=st.lists(st.text(alphabet=st.sampled_from(list("ab ,x1-;\t")), max_size=20), min_size=1, max_size=40))
+def test_quote_free_lines_split_at_every_comma(spark, lines):
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = df.select(split_fields("line").alias("f")).collect()
+    for line, row in zip(lines, got):
+        assert row["f"] == line.split(",")
