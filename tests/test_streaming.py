@@ -107,15 +107,17 @@ def test_epoch_sink_compaction_merges_snapshot_and_later_epochs(spark):
     assert sink.compact(spark, ["k"], min_new_epochs=1) == 1
     sink(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
     # A snapshot without its success marker (a compaction that died) is never read.
-    spark.createDataFrame([("a", 99)], schema).write.parquet(f"{sink.compacted_root}/through=2")
+    spark.createDataFrame([("a", 99)], schema).write.parquet(f"{sink.compacted_root}/through=2-dead")
     import os
 
-    os.remove(f"{sink.compacted_root}/through=2/_SUCCESS")
+    os.remove(f"{sink.compacted_root}/through=2-dead/_SUCCESS")
     assert sink.latest_compaction(spark) == 1
     got = {r["k"]: r["v"] for r in sink.current(spark, ["k"]).collect()}
     assert got == {"a": 2, "b": 5, "c": 1}
     assert sink.compact(spark, ["k"], min_new_epochs=1) == 2
     assert {r["k"]: r["v"] for r in sink.current(spark, ["k"]).collect()} == got
+    # Nothing is replaced: the dead folder and both snapshots are still there.
+    assert len(os.listdir(sink.compacted_root)) == 3
 
 
 def test_streaming_rfm_with_compaction_every_epoch_equals_batch(spark, staged, monkeypatch):
