@@ -201,6 +201,36 @@ def customer_currency_totals(loaded: DataFrame) -> DataFrame:
     )
 
 
+def customer_tenure(loaded: DataFrame) -> DataFrame:
+    """Per customer: first and latest start time, whole days between them, active days, id count.
+
+    Tenure on the platform and the number of distinct days with activity are
+    standard credit features that recency and frequency do not capture. Rows
+    without a parsed time count towards ``transaction_count`` only; a customer
+    with no time at all has null times, tenure and 0 active days. The distinct
+    day count is pre-aggregated per (customer, day) before it is shuffled.
+    """
+    t = F.col(START_TIME)
+    agg = (
+        loaded.where(F.col(CUSTOMER_ID).isNotNull())
+        .groupBy(CUSTOMER_ID)
+        .agg(
+            F.min(t).alias("first_transaction_time"),
+            F.max(t).alias("last_transaction_time"),
+            F.count_distinct(F.to_date(t)).alias("active_days"),
+            F.count(TRANSACTION_ID).alias("transaction_count"),
+        )
+    )
+    return agg.select(
+        CUSTOMER_ID,
+        "first_transaction_time",
+        "last_transaction_time",
+        whole_days_between("first_transaction_time", "last_transaction_time").alias("tenure_days"),
+        "active_days",
+        "transaction_count",
+    )
+
+
 def rfm_for_snapshots(activity: DataFrame, runs: list[tuple[int, object]]) -> DataFrame:
     """RFM of every customer as of each ``(run_id, snapshot)``.
 

@@ -99,6 +99,10 @@ def customer_currency_totals_job(spark: SparkSession, data_dir: str) -> DataFram
     return cust.customer_currency_totals(_loaded(spark, data_dir))
 
 
+def customer_tenure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cust.customer_tenure(_loaded(spark, data_dir))
+
+
 # --- segmentation and the risk label ---------------------------------------------
 
 

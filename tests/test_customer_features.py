@@ -117,3 +117,16 @@ def test_currency_totals_keep_currencies_apart(spark):
         parts = [r for (c, _), r in got.items() if c == customer]
         assert math.isclose(sum(r["total_amount"] for r in parts), row["total_amount"], abs_tol=1e-9)
         assert sum(r["transaction_count"] for r in parts) == row["transaction_count"]
+
+
+def test_customer_tenure(spark, edge_rows):
+    got = by_id(cust.customer_tenure(edge_rows))
+    # 2019-02-01 10:00 to 2019-02-04 23:00 is 3 days 13 hours: 3 whole days, on 2 dates.
+    assert (got["C1"]["tenure_days"], got["C1"]["active_days"], got["C1"]["transaction_count"]) == (3, 2, 2)
+    assert (got["C3"]["tenure_days"], got["C3"]["active_days"]) == (0, 1)
+    # The junk time is skipped: one parsed time, counted rows still 2.
+    assert (got["C4"]["tenure_days"], got["C4"]["active_days"], got["C4"]["transaction_count"]) == (0, 1, 2)
+    assert got["C6"]["first_transaction_time"] is None and got["C6"]["tenure_days"] is None
+    assert got["C6"]["active_days"] == 0
+    assert (got["C5"]["active_days"], got["C5"]["transaction_count"]) == (1, 0)
+    assert None not in got
