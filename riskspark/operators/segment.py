@@ -238,6 +238,7 @@ def fit_kmeans(
     max_rounds: int = 1000,
     tolerance: float = 1e-14,
     sample_size: int = 10_000,
+    n: int | None = None,
 ) -> KMeansModel:
     """Fit k-means on the given feature columns (already scaled as wanted).
 
@@ -246,9 +247,11 @@ def fit_kmeans(
     ``k`` points. The start comes from k-means run locally on a fixed sample of
     at most ``sample_size`` points (chosen by keyed hash); with
     ``sample_size=0`` it is a distributed k-means++ over all points. Either
-    way the distributed rounds run until the partition is stable.
+    way the distributed rounds run until the partition is stable. ``n`` is
+    the number of points when the caller already knows it (saves a count).
     """
-    n = points.count()
+    if n is None:
+        n = points.count()
     if n < k:
         raise ValueError(f"k-means needs at least k={k} points, got {n}")
     if sample_size:
@@ -372,7 +375,7 @@ def segment_rfm(
         if engine == "mllib":
             model = fit_kmeans_mllib(points, Z_FEATURES, k, seed)
         else:
-            model = fit_kmeans(points, Z_FEATURES, k, seed, id_col)
+            model = fit_kmeans(points, Z_FEATURES, k, seed, id_col, n=scaler.count)
     finally:
         points.unpersist()
     return Segmentation(model, scaler)
