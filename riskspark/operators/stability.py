@@ -87,9 +87,11 @@ def stability_index(
 
 
 def stability_status(psi) -> Column:
+    """'stable', 'watch' or 'shifted' by the usual PSI cut-offs; null when there is no index."""
     p = psi if isinstance(psi, Column) else F.col(psi)
     return (
-        F.when(p < F.lit(STABLE_BELOW), F.lit("stable"))
+        F.when(p.isNull(), F.lit(None).cast("string"))
+        .when(p < F.lit(STABLE_BELOW), F.lit("stable"))
         .when(p <= F.lit(SHIFTED_ABOVE), F.lit("watch"))
         .otherwise(F.lit("shifted"))
     )

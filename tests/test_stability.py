@@ -78,3 +78,11 @@ def test_job_laws(spark, sf0001):
     for r in rows:
         same_snapshot.setdefault(r["snapshot_at"], set()).add(round(r["psi"], 12))
     assert all(len(v) == 1 for v in same_snapshot.values())
+
+
+def test_status_cut_offs_and_missing_index(spark):
+    from riskspark.operators.stability import stability_status
+
+    df = spark.createDataFrame([(0.05,), (0.1,), (0.25,), (0.3,), (None,)], "psi double")
+    got = [r["s"] for r in df.select(stability_status("psi").alias("s")).collect()]
+    assert got == ["stable", "watch", "watch", "shifted", None]
