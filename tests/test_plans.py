@@ -43,3 +43,13 @@ def test_top_values_is_a_distributed_top_k_per_feature(spark, sf001):
     assert text.count("TakeOrderedAndProject(limit=10") == 3
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     assert all(line.split("FileScan parquet [")[1].split("]")[0].count(",") == 0 for line in scans)
+
+
+def test_customer_tenure_pre_aggregates_days_and_prunes_the_scan(spark, sf001):
+    df = cust.customer_tenure(load_transactions(read_transactions(spark, sf001)))
+    text = plan(df)
+    # Rows collapse to (customer, day) before the first shuffle and to customers before the second.
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "SortAggregate" not in text and "Python" not in text
+    schema_line = [line for line in text.splitlines() if "ReadSchema" in line][0]
+    assert "Amount" not in schema_line and "ProductId" not in schema_line
