@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.scratch import in_bitmap, membership_bitmap, stored
+from riskspark.llm.scratch import in_bitmap, membership_bitmap, small_batches, stored
 from riskspark.llm.words import LETTERED, Words, hashed_words, mix, shingles
 
 #: Words in a token; shorter windows use their first word.
@@ -75,7 +75,7 @@ def _token_counts(docs: DataFrame, wanted: bytes) -> DataFrame:
             tokens, uses = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(uses)], ["token", "uses"])
 
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "token long, uses long")
+    counted = small_batches(docs).select(F.col("text").cast("string")).mapInArrow(run, "token long, uses long")
     return counted.groupBy("token").agg(F.sum("uses").alias("uses"))
 
 
@@ -111,7 +111,7 @@ def _places(docs: DataFrame, wanted: bytes, size: int) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), found)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), lists], ["doc_id", "n_words", "places"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(
         run, "doc_id long, n_words long, places array<struct<place: int, token: long, first: int, around: binary>>"
     )

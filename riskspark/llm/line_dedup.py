@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.scratch import stored
+from riskspark.llm.scratch import small_batches, stored
 from riskspark.llm.words import mix
 
 #: Keys in a shard's arrays, and probes that one task handles at a time, on average.
@@ -89,7 +89,7 @@ def _line_rows(docs: DataFrame, least_chars: int) -> DataFrame:
                 ["doc_id", "line", "key", "check"],
             )
 
-    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, line int, key long, check long")
 
 

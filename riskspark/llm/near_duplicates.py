@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.llm.components import connected_components
-from riskspark.llm.scratch import in_bitmap, membership_bitmap, stored
+from riskspark.llm.scratch import in_bitmap, membership_bitmap, small_batches, stored
 from riskspark.llm.words import SPACED, hashed_words, mix, shingles
 
 REGISTERS = 256
@@ -100,7 +100,7 @@ def _summaries(docs: DataFrame, size: int) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    return small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def _full_sets(docs: DataFrame, wanted: bytes, size: int) -> DataFrame:

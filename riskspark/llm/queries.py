@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from riskspark.llm import hash_tree
 from riskspark.llm.decontaminate import contamination
+from riskspark.llm.language_id import page_languages
 from riskspark.llm.line_dedup import without_repeated_lines
 from riskspark.llm.near_duplicates import near_duplicate_groups
 from riskspark.llm.sentence_pieces import encoded_texts
+from riskspark.llm.token_shards import write_token_shards
 from riskspark.llm.toxicity import held_out, toxicity_scores, train
 from riskspark.llm.vector_search import top_products
+from riskspark.session import scratch_path
 from riskspark.sources.tables import read_table
 
 
@@ -81,3 +84,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scores = toxicity_scores(docs, train(docs, read_table(spark, data_dir, "labels")))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids in training order; where each document starts in the shards."""
+    docs = read_table(spark, data_dir, "documents")
+    return write_token_shards(docs, piece_model(), scratch_path(spark, "token-shards"))
+
+
+def web_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host."""
+    return page_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))

@@ -14,6 +14,19 @@ from pyspark.sql import functions as F
 from riskspark.session import scratch_path
 
 
+#: Arrow batches of texts, in bytes. A task holds several copies of a batch, in the JVM and in Python.
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session's Arrow batches held at BATCH_BYTES or less from now on."""
+    name, conf = "spark.sql.execution.arrow.maxBytesPerBatch", df.sparkSession.conf
+    size = conf.get(name)
+    if not size.rstrip("b").isdigit() or not 0 < int(size.rstrip("b")) <= BATCH_BYTES:
+        conf.set(name, f"{BATCH_BYTES}b")
+    return df
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder in shared storage and read it back."""
     spark = df.sparkSession

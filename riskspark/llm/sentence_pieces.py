@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskspark.llm.scratch import small_batches
+
 MARKER = "▁"
 #: Distinct words a task keeps; the table starts anew beyond it.
 TABLE_WORDS = 400_000
@@ -79,6 +81,12 @@ def text_slices(texts: pa.Array) -> Iterator[list[str]]:
         yield held
 
 
+def read_model(model_file: str) -> bytes:
+    """The model's bytes, which travel with the tasks; it need not lie on every machine."""
+    with open(model_file, "rb") as file:
+        return file.read()
+
+
 def encoded_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode and decode every text of ``docs (doc_id, text)``.
 
@@ -86,8 +94,7 @@ def encoded_texts(docs: DataFrame, model_file: str) -> DataFrame:
     little-endian unsigned 32-bit integers) and ``decoded``. A null text counts
     as empty and has the two outer ids alone. Repeated rows give repeated results.
     """
-    with open(model_file, "rb") as file:
-        model = file.read()
+    model = read_model(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
@@ -106,5 +113,5 @@ def encoded_texts(docs: DataFrame, model_file: str) -> DataFrame:
                 )
                 at += len(texts)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskspark.llm.scratch import stored
+from riskspark.llm.scratch import small_batches, stored
 from riskspark.llm.words import LETTERED, Words, hashed_words, mix, prefixes, shingles
 
 #: Labelled texts to fit on, and terms in the model, at most.
@@ -115,7 +115,7 @@ def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield batch.append_column("copies", pa.array(copies.view(np.int64)))
 
     # At most SAMPLE_ROWS pairs of an id and a label.
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
     rows = rows.mapInArrow(run, "doc_id long, text string, toxic int, copies long")
     order = F.struct("doc_id", "text")
     return rows.groupBy("copies").agg(F.min_by("text", order).alias("text"), F.min_by("toxic", order).alias("toxic"))
@@ -194,7 +194,7 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine, threshold: flo
             predicted = pa.array((scores >= threshold).astype(np.int32))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores), predicted], ["doc_id", "score", "predicted"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, score double, predicted int")
 
 
@@ -210,4 +210,4 @@ def without_toxic(docs: DataFrame, model: FactorizationMachine, threshold: float
                 kept[words.first : words.first + count] = model.scores(*model.present(*_terms(words)), count) < threshold
             yield batch.filter(pa.array(kept))
 
-    return docs.mapInArrow(run, docs.schema)
+    return small_batches(docs).mapInArrow(run, docs.schema)
