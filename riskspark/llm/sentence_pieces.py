@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 from riskspark.llm.scratch import small_batches
 
 MARKER = "▁"
-#: Distinct words a task keeps; the table starts anew beyond it.
-TABLE_WORDS = 400_000
+#: Distinct words a worker keeps. Beyond it the older half stays, as common words are met early.
+TABLE_WORDS = 500_000
 #: Characters of text handled at once.
 SLICE_CHARS = 4_000_000
 _CHUNK = re.compile(" +[^ ]*")
@@ -51,7 +53,7 @@ class PieceCodec:
 
     def _learn(self, words: set[str]) -> None:
         if len(self.table) > TABLE_WORDS:
-            self.table.clear()
+            self.table = dict(islice(self.table.items(), TABLE_WORDS // 2))
         new = list(words - self.table.keys())
         for word, ids in zip(new, self.library.encode(new, num_threads=1)):
             self.table[word] = np.array(ids, np.uint32).tobytes()
@@ -68,6 +70,12 @@ class PieceCodec:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
 
 
+@lru_cache(maxsize=1)
+def codec(model: bytes) -> PieceCodec:
+    """The worker's codec, whose table goes on from task to task."""
+    return PieceCodec(model)
+
+
 def text_slices(texts: pa.Array) -> Iterator[list[str]]:
     """The texts of a column in lists of bounded total length; nulls are empty."""
     held, size = [], 0
@@ -97,17 +105,17 @@ def encoded_texts(docs: DataFrame, model_file: str) -> DataFrame:
     model = read_model(model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
+        own = codec(model)
         for batch in batches:
             at = 0
             for texts in text_slices(batch["text"]):
-                ids = codec.encode(texts)
+                ids = own.encode(texts)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(at, len(texts)),
                         pa.array([len(x) // 4 for x in ids], pa.int64()),
                         pa.array(ids, pa.binary()),
-                        pa.array(map(codec.decode, ids), pa.string()),
+                        pa.array(map(own.decode, ids), pa.string()),
                     ],
                     ["doc_id", "n_tokens", "ids", "decoded"],
                 )

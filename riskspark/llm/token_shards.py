@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.llm.scratch import small_batches, stored
-from riskspark.llm.sentence_pieces import PieceCodec, read_model, text_slices
+from riskspark.llm.sentence_pieces import codec, read_model, text_slices
 from riskspark.llm.words import mix
 
 SEQUENCE_TOKENS, SHARD_SEQUENCES = 1024, 8192
@@ -44,13 +44,13 @@ def training_slots(sequences: np.ndarray, count: int, key: int) -> np.ndarray:
 
 
 def _token_runs(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
-    codec = PieceCodec(model)
-    if codec.library.vocab_size() > 1 << 16:
+    own = codec(model)
+    if own.library.vocab_size() > 1 << 16:
         raise ValueError("ids of this model don't fit in 16 bits")
     for batch in batches:
         at = 0
         for texts in text_slices(batch["text"]):
-            ids = [np.frombuffer(x, "<u4").astype("<u2") for x in codec.encode(texts)]
+            ids = [np.frombuffer(x, "<u4").astype("<u2") for x in own.encode(texts)]
             yield batch["doc_id"].slice(at, len(texts)), ids
             at += len(texts)
 
