@@ -59,8 +59,9 @@ def categorical_code_labels(raw: DataFrame, columns=("CountryCode", "PricingStra
 def parse_start_instants_strict(raw: DataFrame) -> DataFrame:
     """Parse start times as instants, failing the job on any malformed value.
 
-    Text without a zone means UTC. The check runs inside the same scan as the
-    parse: the first malformed value raises an error that names it.
+    Text without a zone means UTC. One aggregate over all rows checks them first
+    and raises an error that names a malformed value, so the job fails whatever
+    the caller goes on to read of the result.
     """
     text = F.col(START_TIME)
     instant = parse_instant(text)
@@ -68,7 +69,8 @@ def parse_start_instants_strict(raw: DataFrame) -> DataFrame:
         text.isNotNull() & instant.isNull(),
         F.raise_error(F.concat(F.lit("malformed TransactionStartTime: '"), text, F.lit("'"))),
     ).otherwise(instant)
-    return raw.select(TRANSACTION_ID, checked.cast("timestamp").alias("start_instant"))
+    raw.agg(F.max(checked)).collect()
+    return raw.select(TRANSACTION_ID, instant.cast("timestamp").alias("start_instant"))
 
 
 def transaction_head(raw: DataFrame, n: int = 5) -> DataFrame:

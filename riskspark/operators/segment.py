@@ -111,7 +111,6 @@ class KMeansModel:
     features: tuple[str, ...]
     centres: tuple[tuple[float, ...], ...]
     rounds: int
-    converged: bool
 
     def assign(self, df: DataFrame, name: str = "Cluster") -> DataFrame:
         return df.withColumn(name, nearest_centre(list(self.features), self.centres))
@@ -138,61 +137,6 @@ def _seed_centres(points: DataFrame, features: list[str], id_col: str, k: int, s
     return centres
 
 
-def _local_kmeans(x, ids, uniforms, k: int, max_rounds: int = 1000):
-    """k-means++ start (weighted picks by the same hashed uniforms) and Lloyd rounds in numpy.
-
-    Runs on a bounded sample only, to give the distributed rounds a start
-    close to their fixed point.
-    """
-    import numpy as np
-
-    order = np.lexsort((ids,))
-    x, ids, uniforms = x[order], ids[order], uniforms[order]
-    centres = []
-    for j in range(k):
-        if centres:
-            d = ((x[:, None, :] - np.asarray(centres)[None, :, :]) ** 2).sum(axis=2).min(axis=1)
-        else:
-            d = np.ones(len(x))
-        ok = d > 0
-        if not ok.any():
-            break
-        key = np.where(ok, -np.log(uniforms[:, j]) / np.where(ok, d, 1.0), np.inf)
-        centres.append(x[int(np.argmin(key))].copy())
-    c = np.asarray(centres)
-    for _ in range(max_rounds):
-        d = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-        label = d.argmin(axis=1)
-        new = c.copy()
-        for j in range(len(c)):
-            members = x[label == j]
-            if len(members):
-                new[j] = members.mean(axis=0)
-        if np.array_equal(new, c):
-            break
-        c = new
-    return [tuple(float(v) for v in row) for row in c]
-
-
-def _sample_start(points: DataFrame, features: list[str], id_col: str, k: int, seed: int, size: int):
-    """Centres fitted locally on the ``size`` points with the smallest keyed hash (a fixed sample)."""
-    import numpy as np
-
-    rank = hashed_uniform(seed, "sample", id_col)
-    rows = (
-        points.select(
-            id_col, *features, *[hashed_uniform(seed, j, id_col).alias(f"_u{j}") for j in range(k)], rank.alias("_r")
-        )
-        .orderBy("_r", id_col)
-        .limit(size)
-        .collect()
-    )
-    x = np.array([[float(r[f]) for f in features] for r in rows])
-    ids = np.array([str(r[id_col]) for r in rows])
-    uniforms = np.array([[float(r[f"_u{j}"]) for j in range(k)] for r in rows])
-    return _local_kmeans(x, ids, uniforms, k)
-
-
 def _farthest_point(points: DataFrame, features: list[str], id_col: str, centres, taken):
     """The point farthest from its nearest centre, for re-seeding an empty cluster."""
     dist = min_distance(features, centres)
@@ -237,31 +181,24 @@ def fit_kmeans(
     id_col: str = "CustomerId",
     max_rounds: int = 1000,
     tolerance: float = 1e-14,
-    sample_size: int = 10_000,
     n: int | None = None,
+    start: list[tuple[float, ...]] | None = None,
 ) -> KMeansModel:
     """Fit k-means on the given feature columns (already scaled as wanted).
 
     ``points`` should be materialised (it is scanned once per round); rows with
     a null feature must be filtered out by the caller. Fails with fewer than
-    ``k`` points. The start comes from k-means run locally on a fixed sample of
-    at most ``sample_size`` points (chosen by keyed hash); with
-    ``sample_size=0`` it is a distributed k-means++ over all points. Either
-    way the distributed rounds run until the partition is stable. ``n`` is
-    the number of points when the caller already knows it (saves a count).
+    ``k`` points. The start is k-means++ over all points, or the centres in
+    ``start``. Rounds run until the partition is stable; if it still moves after
+    ``max_rounds`` the fit fails. ``n`` is the number of points when the caller
+    already knows it (saves a count).
     """
     if n is None:
         n = points.count()
     if n < k:
         raise ValueError(f"k-means needs at least k={k} points, got {n}")
-    if sample_size:
-        centres = _sample_start(points, features, id_col, k, seed, sample_size)
-        if len(set(centres)) < k:
-            centres = _seed_centres(points, features, id_col, k, seed)
-    else:
-        centres = _seed_centres(points, features, id_col, k, seed)
+    centres = start or _seed_centres(points, features, id_col, k, seed)
     rounds = 0
-    converged = False
     while rounds < max_rounds:
         rounds += 1
         sums = _cluster_sums(points, features, centres)
@@ -280,20 +217,19 @@ def fit_kmeans(
         shift = sum(sum((a - b) ** 2 for a, b in zip(o, c)) for o, c in zip(centres, new_centres))
         centres = new_centres
         if shift <= tolerance:
-            converged = True
-            break
-    return KMeansModel(tuple(features), tuple(tuple(c) for c in centres), rounds, converged)
+            return KMeansModel(tuple(features), tuple(tuple(c) for c in centres), rounds)
+    raise RuntimeError(f"k-means still moves after {max_rounds} rounds")
 
 
 def fit_kmeans_mllib(
-    points: DataFrame, features: list[str], k: int, seed: int = 42, max_rounds: int = 300, tolerance: float = 1e-4
+    points: DataFrame, features: list[str], k: int, seed: int = 42, id_col: str = "CustomerId"
 ) -> KMeansModel:
     """Fit with Spark MLlib's ``KMeans`` (k-means|| start), for large k or many features.
 
     MLlib's start is random and its result can depend on partitioning, so this
     engine trades the reproducible partition of :func:`fit_kmeans` for MLlib's
-    scalable start. The fitted centres go into the same model type, so
-    assignment is the same nearest-centre projection (lowest index on ties).
+    scalable start. The rounds of :func:`fit_kmeans` finish its centres, so the
+    partition is converged here too.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -303,17 +239,14 @@ def fit_kmeans_mllib(
         raise ValueError(f"k-means needs at least k={k} points, got {n}")
     vectors = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points.select(*features))
     fitted = KMeans(
-        featuresCol="_v", k=k, seed=seed, maxIter=max_rounds, tol=tolerance, initMode="k-means||"
+        featuresCol="_v", k=k, seed=seed, initMode="k-means||"
     ).fit(vectors)
-    rounds = int(fitted.summary.numIter)
-    centres = tuple(tuple(float(v) for v in c) for c in fitted.clusterCenters())
-    return KMeansModel(tuple(features), centres, rounds, rounds < max_rounds)
+    centres = [tuple(float(v) for v in c) for c in fitted.clusterCenters()]
+    return fit_kmeans(points, features, k, seed, id_col, n=n, start=centres if len(centres) == k else None)
 
 
 ENGINES = ("lloyd", "mllib")
 RFM_FEATURES = ["Recency", "LogFrequency", "LogMonetary"]
-# Rows of (id, three doubles) per partition of the clustering points: ~50 MB.
-POINTS_PER_PARTITION = 1_000_000
 Z_FEATURES = ["z_recency", "z_log_frequency", "z_log_monetary"]
 
 
@@ -367,15 +300,10 @@ def segment_rfm(
             f"{scaler.count} customers have a Recency; at least k={k} are needed to form {k} clusters"
         )
     checkpoint_dir(rfm.sparkSession)
-    # Every round scans the points: checkpoint them (lineage cut, survives
-    # executor loss) in partitions sized to the row count, and keep them cached.
-    partitions = max(1, -(-scaler.count // POINTS_PER_PARTITION))
-    points = z.select(id_col, *Z_FEATURES).repartition(partitions).checkpoint(eager=True).persist()
-    try:
-        if engine == "mllib":
-            model = fit_kmeans_mllib(points, Z_FEATURES, k, seed)
-        else:
-            model = fit_kmeans(points, Z_FEATURES, k, seed, id_col, n=scaler.count)
-    finally:
-        points.unpersist()
+    # Every round scans the points, in the partitions that the customers came in.
+    points = z.select(id_col, *Z_FEATURES).checkpoint(eager=True)
+    if engine == "mllib":
+        model = fit_kmeans_mllib(points, Z_FEATURES, k, seed, id_col)
+    else:
+        model = fit_kmeans(points, Z_FEATURES, k, seed, id_col, n=scaler.count)
     return Segmentation(model, scaler)

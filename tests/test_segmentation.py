@@ -22,21 +22,28 @@ def test_standardizer_constant_column_is_zero(spark):
     assert [r["z_x"] for r in s.transform(df).collect()] == [0.0, 0.0, 0.0]
 
 
-@pytest.mark.parametrize("sample_size", [10_000, 7, 0])
-def test_kmeans_finds_tight_groups(spark, sample_size):
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_kmeans_finds_tight_groups(spark, partitions):
     pts = []
     for g, (cx, cy) in enumerate([(0, 0), (100, 0), (0, 100)]):
         for i in range(10):
             pts.append((f"g{g}-{i}", cx + (i % 3) * 0.1, cy + (i % 2) * 0.1, g))
-    df = spark.createDataFrame(pts, "id string, x double, y double, g int")
-    model = fit_kmeans(df, ["x", "y"], 3, seed=42, id_col="id", sample_size=sample_size)
-    assert model.converged
+    df = spark.createDataFrame(pts, "id string, x double, y double, g int").repartition(partitions)
+    model = fit_kmeans(df, ["x", "y"], 3, seed=42, id_col="id")
+    together = fit_kmeans(df.coalesce(1), ["x", "y"], 3, seed=42, id_col="id")
+    assert sum(model.centres, ()) == pytest.approx(sum(together.centres, ()))
     got = model.assign(df).groupBy("g").agg(F.countDistinct("Cluster").alias("n"), F.min("Cluster").alias("c"))
     rows = got.collect()
     assert all(r["n"] == 1 for r in rows)
     assert len({r["c"] for r in rows}) == 3
 
 
+def test_kmeans_fails_if_it_has_not_converged(spark):
+    df = spark.range(500).selectExpr("cast(id AS string) id", "cast(hash(id) % 1000 AS double) x", "cast(hash(id, 1) % 1000 AS double) y")
+    with pytest.raises(RuntimeError, match="still moves after 2 rounds"):
+        fit_kmeans(df, ["x", "y"], 5, id_col="id", max_rounds=2)
+
+
 def test_kmeans_needs_k_points(spark):
     df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "id string, x double")
     with pytest.raises(ValueError, match="at least k=3"):
@@ -137,7 +144,7 @@ def test_mllib_engine_finds_tight_groups(spark):
             pts.append((f"g{g}-{i}", cx + (i % 3) * 0.1, cy + (i % 2) * 0.1, g))
     df = spark.createDataFrame(pts, "id string, x double, y double, g int")
     model = fit_kmeans_mllib(df, ["x", "y"], 3, seed=42)
-    assert model.converged and len(model.centres) == 3
+    assert len(model.centres) == 3
     rows = model.assign(df).groupBy("g").agg(F.countDistinct("Cluster").alias("n"), F.min("Cluster").alias("c")).collect()
     assert all(r["n"] == 1 for r in rows)
     assert len({r["c"] for r in rows}) == 3
