@@ -19,15 +19,16 @@ MISSING_TOKENS = ("", "NA", "N/A", "null", "NULL", "None", "nan", "NaN")
 # One field per match, after the comma that precedes it (the line gets a leading
 # comma, so no match is ever empty): a closed double-quoted field (quotes doubled
 # inside), a quoted field left open to the end of the line, or unquoted text.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|"(?:[^"]|"")*$|[^,]*)'
+# Possessive repeats never backtrack, so a field's length doesn't use up the stack.
+_FIELD_PATTERN = r',("(?:[^"]++|"")*+"|"(?:[^"]++|"")*+\z|[^,]*+)'
 
-INTEGER_PATTERN = r"^[+-]?\d+$"
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def strip_carriage_return(line) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(as_column(line), "\r$", "")
+    return F.regexp_replace(as_column(line), r"\r\z", "")
 
 
 def split_fields(line) -> Column:
@@ -49,14 +50,15 @@ def unquote(field) -> Column:
     rest of the line.
     """
     f = as_column(field)
-    inner = F.regexp_extract(f, r'^"(.*?)"?$', 1)
+    rest = F.substring(f, F.lit(2), F.length(f))
+    inner = F.when(rest.endswith('"'), F.substring(rest, F.lit(1), F.length(rest) - 1)).otherwise(rest)
     return F.when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
-def null_if_missing(field) -> Column:
-    """Null for empty fields and missing-value tokens."""
+def null_if_missing(field, tokens=MISSING_TOKENS) -> Column:
+    """Null for fields that are one of the missing-value tokens."""
     f = as_column(field)
-    return F.when(~f.isin(*MISSING_TOKENS), f)
+    return F.when(~f.isin(*tokens), f)
 
 
 def parse_fields(line) -> Column:
@@ -75,12 +77,3 @@ def to_number(text) -> Column:
     t = as_column(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
-
-def is_integer_or_null(text) -> Column:
-    t = as_column(text)
-    return t.isNull() | to_integer(t).isNotNull()
-
-
-def is_number_or_null(text) -> Column:
-    t = as_column(text)
-    return t.isNull() | to_number(t).isNotNull()

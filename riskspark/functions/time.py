@@ -15,9 +15,9 @@ from riskspark.functions.columns import as_column
 
 # ISO 8601 date-time: date, 'T' or a space, hh:mm:ss, an optional fraction of up
 # to six digits, then an optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
-_OFFSET_PARTS = r"([+-])(\d{2}):(\d{2})$"
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
+_OFFSET_PARTS = r"([+-])(\d{2}):(\d{2})\z"
 
 
 def is_iso_datetime(text) -> Column:
@@ -25,16 +25,29 @@ def is_iso_datetime(text) -> Column:
     return as_column(text).rlike(ISO_DATETIME_PATTERN)
 
 
-def parse_wallclock(text) -> Column:
+def _in_format(text: Column, time_format: str) -> Column:
+    """Parse text in a Spark datetime pattern as wall clock.
+
+    Read as UTC and counted from the epoch, so no session time zone or
+    daylight-saving gap moves it.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{time_format}X"))
+    seconds = F.unix_micros(instant.cast("timestamp_ltz")).cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def parse_wallclock(text, time_format: str | None = None) -> Column:
     """Lenient parse to ``timestamp_ntz``, keeping the wall clock as written.
 
     ``'2024-11-15T23:30:00+03:00'`` gives 2024-11-15 23:30:00. Anything that is
     not ISO 8601 text (blank, words, ``MM/DD/YYYY hh:mm``) or names an impossible
-    date gives null; no row fails.
+    date gives null; no row fails. With ``time_format``, a Spark datetime pattern,
+    text that isn't ISO 8601 may follow that pattern instead.
     """
     c = as_column(text)
     wall = F.regexp_replace(c, _ZONE_SUFFIX, "")
-    return F.when(is_iso_datetime(c), wall.try_cast("timestamp_ntz"))
+    other = _in_format(c, time_format) if time_format else F.lit(None).cast("timestamp_ntz")
+    return F.when(is_iso_datetime(c), wall.try_cast("timestamp_ntz")).otherwise(other)
 
 
 def parse_instant(text) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskspark.functions.time import parse_wallclock
 from riskspark.operators.joins import join_checked
-from riskspark.session import path_exists
+from riskspark.session import finished_folders
 from riskspark.sources.csv_exports import typed_transactions, validate_csv_lines
 from riskspark.schema import TRANSACTION_COLUMNS
 
@@ -30,17 +30,13 @@ INGESTED_COLUMNS = ["file_name", "line_no", *TRANSACTION_COLUMNS]
 
 
 def _committed_runs(spark: SparkSession, root: str) -> list[str]:
-    ledger = f"{root}/files"
-    if not path_exists(spark, ledger):
-        return []
-    return [r["run_id"] for r in spark.read.parquet(ledger).select("run_id").distinct().collect()]
+    return [path.rpartition("run_id=")[2] for path in finished_folders(spark, f"{root}/files")]
 
 
 def finished_files(spark: SparkSession, root: str) -> DataFrame | None:
-    ledger = f"{root}/files"
-    if not path_exists(spark, ledger):
-        return None
-    return spark.read.parquet(ledger).select("file_name")
+    """Files of all runs whose ledger entry is complete; a half-written entry counts for nothing."""
+    entries = finished_folders(spark, f"{root}/files")
+    return spark.read.parquet(*entries).select("file_name") if entries else None
 
 
 def ingest_lines(lines: DataFrame, root: str) -> str | None:

@@ -3,18 +3,16 @@
 The persisted customer table holds mergeable statistics per customer: count,
 sum, mean and sum of squared deviations of the amounts (merged with the
 parallel formula of Chan, Golub and LeVeque), id count, sum of |amount| and
-latest start time. Export batches are applied in BatchId order, in rounds of
-consecutive batches:
-
-    state/version=<v>/        the customer table after round v
-    ledger/version=<v>/       one row: last BatchId applied and the version
-
-A round merges its batches' per-customer aggregates into the previous version
-with a full outer join on the customer (both sides are one row per customer),
-writes the next version and only then appends its ledger row. A restart reads
-the newest ledger row, so it continues after the last batch recorded there: a
-round that died before its ledger row is simply redone, overwriting its
-half-written version.
+latest start time::
+
+    state/version=<v>/        the customer table after run v
+    ledger/version=<v>/       the BatchIds that run v applied
+
+A run aggregates all batches that no ledger entry lists, whatever their order,
+merges them into the previous version with a full outer join on the customer
+(both sides are one row per customer), writes the next version and only then
+its ledger entry. A run that died before its entry was complete is simply
+redone, overwriting its half-written version.
 """
 
 from __future__ import annotations
@@ -25,7 +23,7 @@ from pyspark.sql import functions as F
 from riskspark.functions.columns import clean_amount
 from riskspark.functions.time import parse_wallclock
 from riskspark.schema import CUSTOMER_ID, START_TIME, TRANSACTION_ID
-from riskspark.session import path_exists
+from riskspark.session import finished_folders
 
 STATE_COLUMNS = ["CustomerId", "n", "total", "mean", "m2", "transaction_count", "Monetary", "last_transaction_time"]
 
@@ -101,45 +99,23 @@ def customer_table(state: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(spark: SparkSession, root: str) -> list:
-    path = f"{root}/ledger"
-    if not path_exists(spark, path):
-        return []
-    return spark.read.parquet(path).orderBy("version").collect()
-
-
-def _round_boundaries(pending: DataFrame, rounds: int) -> list[str]:
-    """Upper BatchId of each round: a sorted sample of the pending batch ids plus the largest."""
-    batches = pending.select("BatchId").distinct()
-    stats = batches.agg(F.count(F.lit(1)).alias("n"), F.max("BatchId").alias("hi")).collect()[0]
-    if not stats["n"]:
-        return []
-    fraction = min(1.0, rounds / float(stats["n"]))
-    sample = [r["BatchId"] for r in batches.sample(fraction=fraction, seed=17).collect()]
-    return sorted(set(sample) | {stats["hi"]})
-
-
-def apply_batches(raw: DataFrame, root: str, rounds: int = 4) -> int:
-    """Apply every batch after the last recorded one; returns the newest version."""
+def apply_batches(raw: DataFrame, root: str) -> int:
+    """Apply every batch that no earlier run recorded, in one merge; returns the newest version."""
     spark = raw.sparkSession
-    ledger = _ledger(spark, root)
-    version = ledger[-1]["version"] if ledger else 0
-    last = ledger[-1]["last_batch"] if ledger else None
-    pending = raw if last is None else raw.where(F.col("BatchId") > F.lit(last))
-    for upper in _round_boundaries(pending, rounds):
-        lower = last
-        chunk = pending.where(F.col("BatchId") <= F.lit(upper))
-        if lower is not None:
-            chunk = chunk.where(F.col("BatchId") > F.lit(lower))
-        stats = batch_statistics(chunk)
-        if version > 0:
-            stats = merge_statistics(spark.read.parquet(f"{root}/state/version={version}"), stats)
-        version += 1
-        stats.write.mode("overwrite").parquet(f"{root}/state/version={version}")
-        spark.createDataFrame([(version, upper)], "version long, last_batch string").write.mode("overwrite").parquet(
-            f"{root}/ledger/version={version}"
-        )
-        last = upper
+    entries = finished_folders(spark, f"{root}/ledger")
+    version = max((int(path.rpartition("version=")[2]) for path in entries), default=0)
+    pending = raw
+    if entries:
+        applied = spark.read.parquet(*entries).select("BatchId")
+        pending = raw.join(applied, "BatchId", "left_anti")
+        if pending.isEmpty():
+            return version
+    stats = batch_statistics(pending)
+    if version:
+        stats = merge_statistics(spark.read.parquet(f"{root}/state/version={version}"), stats)
+    version += 1
+    stats.write.mode("overwrite").parquet(f"{root}/state/version={version}")
+    pending.select("BatchId").distinct().write.mode("overwrite").parquet(f"{root}/ledger/version={version}")
     return version
 
 

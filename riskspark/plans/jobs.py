@@ -8,6 +8,8 @@ root (see :mod:`riskspark.session`) and return what they wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,14 +164,21 @@ def customer_risk_table_job(
     rule: str = "as_written",
 ) -> DataFrame:
     """The flagship: the labelled customer table, written as the snapshot's partition."""
-    lab = customer_risk_labelling(read_transactions(spark, data_dir), snapshot, k, seed, rule)
-    table = lab.customers.select(*CUSTOMER_TABLE_COLUMNS)
+    table = _labelled_table(spark, data_dir, snapshot, k, seed, rule)
     root = table_path(spark, "customer_risk_table", source_key(data_dir))
     return write_partition(table, root, "snapshot", snapshot_key(snapshot))
 
 
+def _labelled_table(
+    spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT, k: int = 3, seed: int = 42, rule: str = "as_written"
+) -> DataFrame:
+    """The labelled customer table for jobs that build on it; only the flagship writes it."""
+    lab = customer_risk_labelling(read_transactions(spark, data_dir), snapshot, k, seed, rule)
+    return lab.customers.select(*CUSTOMER_TABLE_COLUMNS)
+
+
 def target_distribution_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    table = customer_risk_table_job(spark, data_dir, snapshot)
+    table = _labelled_table(spark, data_dir, snapshot)
     return label_shares(table)
 
 
@@ -267,13 +276,13 @@ def duplicate_transaction_ids_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def transaction_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows unfit for customer features, written to the quarantine table and returned."""
-    checked = quality.with_reasons(read_transactions(spark, data_dir))
-    bad = quality.quarantined(checked)
+    """Rows unfit for customer features; they and the other rows are written to tables of their own."""
+    good, bad = quality.split_valid(read_transactions(spark, data_dir))
     path = table_path(spark, "transaction_quarantine", source_key(data_dir))
+    good.write.mode("overwrite").parquet(f"{path}/passed")
     # Failing rows are a sliver of each scan task: packed into files of a useful size.
-    bad.hint("rebalance").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    bad.hint("rebalance").write.mode("overwrite").parquet(f"{path}/quarantined")
+    return bad
 
 
 # --- CSV export files ------------------------------------------------------------------
@@ -327,23 +336,22 @@ def risk_table_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     activity = materialise(cust.customer_activity(_loaded(spark, data_dir), with_latest=False))
     root = table_path(spark, "risk_table_backfill", source_key(data_dir))
     cols = ["run_id", "CustomerId", "Recency", "Frequency", "Monetary", "is_high_risk"]
-    run_ids = []
+    tables = []
     for run in _runs(spark, data_dir):
         rfm = materialise(
             cust.rfm_for_snapshots(activity, [(run["run_id"], run["snapshot_at"])])
         )
         lab = label_customers(rfm, k=int(run["clusters"]), seed=int(run["seed"]), rule=run["rule"])
-        write_partition(lab.customers.select(*cols).drop("run_id"), root, "run_id", int(run["run_id"]))
-        run_ids.append(int(run["run_id"]))
-    out = spark.read.parquet(root).where(F.col("run_id").isin(run_ids))
-    return out.select(F.col("run_id").cast("long").alias("run_id"), *cols[1:])
+        table = write_partition(lab.customers.select(*cols[1:]), root, "run_id", int(run["run_id"]))
+        tables.append(table.select(F.lit(int(run["run_id"])).cast("long").alias("run_id"), *cols[1:]))
+    return reduce(DataFrame.unionByName, tables)
 
 
 # --- models on the labelled customer table -------------------------------------------------
 
 
 def _labelled_split(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    table = customer_risk_table_job(spark, data_dir, snapshot)
+    table = _labelled_table(spark, data_dir, snapshot)
     return models.train_test_split(table.where(F.col("is_high_risk").isNotNull()))
 
 
@@ -446,7 +454,7 @@ def risk_confusion_matrix_job(spark: SparkSession, data_dir: str, snapshot=DEFAU
 
 
 def woe_iv_risk_label_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    table = customer_risk_table_job(spark, data_dir, snapshot)
+    table = _labelled_table(spark, data_dir, snapshot)
     return models.woe_table(table)
 
 
@@ -466,7 +474,7 @@ def woe_logistic_scorecard_job(spark: SparkSession, data_dir: str, snapshot=DEFA
 
 
 def risk_share_by_country_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    table = customer_risk_table_job(spark, data_dir, snapshot)
+    table = _labelled_table(spark, data_dir, snapshot)
     return (
         table.where(F.col("is_high_risk").isNotNull())
         .groupBy("CountryCode")
@@ -484,7 +492,7 @@ def fraud_rate_by_risk_label_job(spark: SparkSession, data_dir: str, snapshot=DE
     Transactions are reduced to one row per customer before meeting the labels,
     so the join is between two customer-level tables.
     """
-    table = customer_risk_table_job(spark, data_dir, snapshot)
+    table = _labelled_table(spark, data_dir, snapshot)
     fraud = F.col("FraudResult")
     per_customer = (
         read_transactions(spark, data_dir)
@@ -564,8 +572,9 @@ def transaction_profile_report_job(spark: SparkSession, data_dir: str) -> DataFr
     for p in parts[1:]:
         report = report.unionByName(p)
     path = table_path(spark, "transaction_profile_report", source_key(data_dir))
-    report.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    report = materialise(report.coalesce(1))
+    report.write.mode("overwrite").parquet(path)
+    return report
 
 
 # --- streaming ------------------------------------------------------------------------------

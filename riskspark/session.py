@@ -71,7 +71,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 # Bumped whenever the layout or meaning of written tables changes, so state
 # written by an older release is never taken up as if it were current.
-TABLE_FORMAT = "v1"
+TABLE_FORMAT = "v2"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -110,13 +110,14 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *[p.strip("/") for p in parts]])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few checks done through the driver's filesystem."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Subfolders of ``path`` whose write ended well, sorted; none if ``path`` is missing."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [x.getPath().getName() for x in fs.listStatus(hadoop_path) if x.isDirectory()]
+    return [f"{path}/{name}" for name in sorted(names) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

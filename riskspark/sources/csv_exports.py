@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskspark.functions.csv_text import (
-    INTEGER_PATTERN,
-    NUMBER_PATTERN,
+    MISSING_TOKENS,
     null_if_missing,
     split_fields,
     strip_carriage_return,
@@ -98,7 +97,7 @@ def _raw_name(column: str) -> str:
     return f"_raw_{column}"
 
 
-def bound_lines(lines: DataFrame) -> DataFrame:
+def bound_lines(lines: DataFrame, missing_tokens=MISSING_TOKENS) -> DataFrame:
     """Data lines with every known column bound by its file's header, as text.
 
     Columns: ``file_name, line_no, line, _n_fields, _n_header`` and one text
@@ -118,17 +117,17 @@ def bound_lines(lines: DataFrame) -> DataFrame:
         ],
     )
     unquoted = raw.select(*keep, *[unquote(F.col(_raw_name(c))).alias(_raw_name(c)) for c in _BOUND_COLUMNS])
-    return unquoted.select(*keep, *[null_if_missing(F.col(_raw_name(c))).alias(c) for c in _BOUND_COLUMNS])
+    return unquoted.select(*keep, *[null_if_missing(F.col(_raw_name(c)), missing_tokens).alias(c) for c in _BOUND_COLUMNS])
 
 
-def scan_csv_lines(lines: DataFrame) -> DataFrame:
+def scan_csv_lines(lines: DataFrame, missing_tokens=MISSING_TOKENS) -> DataFrame:
     """Read export lines into typed rows, binding columns by header name.
 
     A line with fewer fields than its header gets nulls for the rest; one with
     more is left out. Integer and decimal columns that hold no number become
     null. ``TransactionStartTime`` stays text.
     """
-    bound = bound_lines(lines).where(F.col("_n_fields") <= F.col("_n_header"))
+    bound = bound_lines(lines, missing_tokens).where(F.col("_n_fields") <= F.col("_n_header"))
     cols = []
     for name in SCAN_TEXT_COLUMNS:
         c = F.col(name)
@@ -152,10 +151,10 @@ def validate_csv_lines(lines: DataFrame) -> DataFrame:
     checks = [F.when(F.col("_n_fields") != F.col("_n_header"), F.lit("field_count"))]
     for name in INTEGER_COLUMNS:
         c = F.col(name)
-        checks.append(F.when(c.isNotNull() & ~c.rlike(INTEGER_PATTERN), F.lit(f"bad_integer:{name}")))
+        checks.append(F.when(c.isNotNull() & to_integer(c).isNull(), F.lit(f"bad_integer:{name}")))
     for name in NUMBER_COLUMNS:
         c = F.col(name)
-        checks.append(F.when(c.isNotNull() & ~c.rlike(NUMBER_PATTERN), F.lit(f"bad_number:{name}")))
+        checks.append(F.when(c.isNotNull() & to_number(c).isNull(), F.lit(f"bad_number:{name}")))
     return bound.select(
         "file_name",
         F.col("line_no").cast("long").alias("line_no"),

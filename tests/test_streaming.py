@@ -86,9 +86,9 @@ def test_incremental_aggregates_restart(spark, sf0001):
     root = tempfile.mkdtemp(prefix="incremental-")
     batches = sorted(r["BatchId"] for r in raw.select("BatchId").distinct().collect())
     cut = batches[len(batches) // 3]
-    v1 = incremental.apply_batches(raw.where(F.col("BatchId") < cut), root, rounds=3)
-    v2 = incremental.apply_batches(raw, root, rounds=3)
-    v3 = incremental.apply_batches(raw, root, rounds=3)
+    v1 = incremental.apply_batches(raw.where(F.col("BatchId") < cut), root)
+    v2 = incremental.apply_batches(raw, root)
+    v3 = incremental.apply_batches(raw, root)
     assert v1 < v2 == v3
     got = incremental.current_aggregates(spark, root, v3)
     once = incremental.customer_table(incremental.batch_statistics(raw))

@@ -48,9 +48,8 @@ def test_strict_parse_fails_naming_the_value(spark):
         {"TransactionId": "T1", "TransactionStartTime": "2018-11-15T23:30:00+03:00"},
         {"TransactionId": "T2", "TransactionStartTime": "2018-02-30T00:00:00Z"},
     ]
-    df = parse_start_instants_strict(transactions(spark, rows))
     with pytest.raises(PySparkException, match="2018-02-30"):
-        df.collect()
+        parse_start_instants_strict(transactions(spark, rows)).collect()
 
 
 def test_strict_parse_accepts_clean_text(spark):
