@@ -27,8 +27,10 @@ from riskspark.llm.components import connected_components
 from riskspark.llm.scratch import in_bitmap, membership_bitmap, small_batches, stored
 from riskspark.llm.words import SPACED, hashed_words, mix, shingles
 
-REGISTERS = 256
-BANDS, BAND_SIZE = 42, 6
+REGISTERS = 512
+#: A pair at a similarity of 0.8 shares no band once in 100,000 times; one at 0.3, which a
+#: long quotation makes, shares one less than once in 200 times.
+BANDS, BAND_SIZE = 64, 8
 MANTISSA = 10
 #: How likely registers of unlike minima agree by chance, from the HyperMinHash paper.
 CHANCE = 0.17 / 2**MANTISSA
@@ -36,8 +38,9 @@ CHANCE = 0.17 / 2**MANTISSA
 #: similarity of 0.8 an estimate lies over ten standard deviations above it.
 LEAST_ESTIMATE = 0.5
 
-_BUCKETS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(56)
-_PROBES = np.argsort(mix(np.arange(1, REGISTERS**2 + 1, dtype=np.uint64)).reshape(REGISTERS, -1), axis=1)
+_BUCKETS = np.arange(REGISTERS, dtype=np.uint64) << np.uint64(55)
+#: How late each register looks into each bucket when its own is empty.
+_TURNS = mix(np.arange(1, REGISTERS**2 + 1, dtype=np.uint64)).reshape(REGISTERS, -1)
 _BAND_FACTORS = mix(np.arange(1, BAND_SIZE + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_OFFSETS = mix(np.arange(101, 101 + BANDS, dtype=np.uint64))
 
@@ -50,14 +53,14 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     """
     first = np.searchsorted(hashes, _BUCKETS)
     filled = first < np.append(first[1:], len(hashes))
-    least = hashes[np.minimum(first, len(hashes) - 1)] << np.uint64(8)
+    least = hashes[np.minimum(first, len(hashes) - 1)] << np.uint64(9)
     body = (least >> np.uint64(11)) | np.uint64(1)  # 53 bits, exact as a double
     zeros = (53 - np.frexp(body.astype(np.float64))[1]).astype(np.uint64)
     registers = (zeros << np.uint64(MANTISSA)) | ((least << (zeros + np.uint64(1))) >> np.uint64(64 - MANTISSA))
     empty = np.flatnonzero(~filled)
     if len(empty):
-        order = _PROBES[empty]
-        registers[empty] = registers[order[np.arange(len(empty)), filled[order].argmax(axis=1)]]
+        full = np.flatnonzero(filled)
+        registers[empty] = registers[full[_TURNS[np.ix_(empty, full)].argmin(axis=1)]]
     return registers.astype(np.uint16)
 
 
