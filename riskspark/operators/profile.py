@@ -180,8 +180,8 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     )
 
 
-# Kernel contributions beyond this many bandwidths are below 1e-21 of the peak.
-_KERNEL_REACH = 10.0
+# Kernel contributions beyond this many bandwidths underflow to zero in double precision.
+_KERNEL_REACH = 39.0
 
 
 def _density_from_counts(
