@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from riskspark.llm import hash_tree, toxicity
+from riskspark.llm import hash_tree, near_duplicates, toxicity
 from riskspark.llm.components import connected_components
 from riskspark.llm.decontaminate import contamination
 from riskspark.llm.line_dedup import PerfectHash, line_key, without_repeated_lines
@@ -58,22 +58,41 @@ def test_ids_equal_the_library(spark, prose):
         assert got[i].n_tokens == len(ids) and got[i].decoded == library.decode(ids)
 
 
-def test_near_duplicates_equal_all_pairs(spark, prose):
+def assert_groups_of_all_pairs(spark, texts):
     def shingle_set(text):
         found = words(text, r"[^\x20\x09-\x0D]+")
         return {tuple(found[i : i + 4]) for i in range(max(len(found) - 3, 1))} if found else set()
 
-    sets = [shingle_set(t) for t in prose]
+    sets = [shingle_set(t) for t in texts]
     group = list(range(len(sets)))
     for i in range(len(sets)):
         for j in range(i):
             if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    rows = near_duplicate_groups(documents(spark, prose), shingle_words=4).collect()
+    rows = near_duplicate_groups(documents(spark, texts), shingle_words=4).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)
     }
+    return group
+
+
+def test_near_duplicates_equal_all_pairs(spark, prose):
+    assert_groups_of_all_pairs(spark, prose)
+
+
+def test_large_bucket_is_compared_in_blocks(spark, monkeypatch):
+    """Versions of one text, some just similar enough to others and some not, over many blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 7)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(120):
+        edited = list(base)
+        for at in rng.sample(range(150), rng.choice([3, 5, 7, 9, 11])):
+            edited[at] = f"x{i}-{at}"
+        texts.append(" ".join(edited))
+    assert 1 < len(set(assert_groups_of_all_pairs(spark, texts))) < 120
 
 
 def test_chains_are_one_component(spark):
