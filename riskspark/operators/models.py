@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.operators.joins import join_checked
@@ -79,11 +79,11 @@ def fit_gbt(train: DataFrame, features: list[str], seed: int = 42) -> PipelineMo
     return pipeline.fit(train.withColumn(LABEL, F.col(LABEL).cast("double")))
 
 
-def score(model: PipelineModel, customers: DataFrame) -> DataFrame:
-    """CustomerId, split, is_high_risk and risk_probability of every row."""
+def score(model: PipelineModel, customers: DataFrame, *more: Column) -> DataFrame:
+    """CustomerId, split, is_high_risk, risk_probability and ``more`` columns of every row."""
     scored = _probability(model.transform(customers.withColumn(LABEL, F.col(LABEL).cast("double"))))
     return scored.select(
-        CUSTOMER_ID, "split", F.col(LABEL).cast("int").alias(LABEL), "risk_probability"
+        CUSTOMER_ID, "split", F.col(LABEL).cast("int").alias(LABEL), "risk_probability", *more
     )
 
 
@@ -193,10 +193,11 @@ def woe_encode(customers: DataFrame, woe: DataFrame, features=LATEST_ATTRIBUTES)
     """Replace each categorical attribute by its WoE (0 for a value never seen)."""
     out = customers
     names = []
+    widest = woe.agg(F.max(F.octet_length("value"))).first()[0] or 0
     for c in features:
         table = woe.where(F.col("feature") == c).select(F.col("value").alias(f"_v_{c}"), F.col("woe").alias(f"woe_{c}"))
         key = F.coalesce(F.col(c).cast("string"), F.lit(MISSING))
-        out = join_checked(out.withColumn(f"_v_{c}", key), table, f"_v_{c}", "left", row_bytes=96)
+        out = join_checked(out.withColumn(f"_v_{c}", key), table, f"_v_{c}", "left", row_bytes=64 + widest)
         out = out.withColumn(f"woe_{c}", F.coalesce(F.col(f"woe_{c}"), F.lit(0.0))).drop(f"_v_{c}")
         names.append(f"woe_{c}")
     return out, names
@@ -209,9 +210,8 @@ BASE_ODDS = 50.0
 POINTS_TO_DOUBLE = 20.0
 
 
-def scorecard_points(probability_col: str = "risk_probability"):
-    """Points from the probability of high risk: higher points mean lower risk."""
+def scorecard_points() -> Column:
+    """Points from a logistic model's log odds of low risk: higher points mean lower risk."""
     factor = POINTS_TO_DOUBLE / math.log(2.0)
     offset = BASE_SCORE - factor * math.log(BASE_ODDS)
-    p = F.least(F.greatest(F.col(probability_col), F.lit(1e-12)), F.lit(1 - 1e-12))
-    return F.lit(offset) + F.lit(factor) * F.log((1 - p) / p)
+    return F.lit(offset) + F.lit(factor) * vector_to_array("rawPrediction")[0]

@@ -6,7 +6,7 @@ and
 
     PSI = sum over bins of (actual share - baseline share) * ln(actual / baseline)
 
-with shares floored at a small value so that an empty bin stays finite. The
+with half a row added to every bin so that an empty one stays finite. The
 usual reading: below 0.1 stable, 0.1 to 0.25 worth watching, above 0.25 shifted.
 
 All of it runs as Spark jobs: the edges come from the distributed exact
@@ -52,11 +52,11 @@ def stability_index(
     baseline,
     column: str,
     bins: int = 10,
-    floor: float = 1e-4,
+    smoothing: float = 0.5,
 ) -> DataFrame:
     """PSI of every group's ``column`` against the group whose key equals ``baseline``.
 
-    Rows with a null score are left out. Returns the group key, the scored rows
+    Rows with a null score are left out. ``smoothing`` is added to each bin's count. Returns the group key, the scored rows
     and the index; the baseline's own index is 0.
     """
     present = scores.where(F.col(column).isNotNull() & F.col(group).isNotNull())
@@ -74,7 +74,7 @@ def stability_index(
     shares = filled.withColumns(
         {
             "rows": F.sum("n").over(per_group),
-            "share": F.greatest(F.col("n") / F.sum("n").over(per_group), F.lit(floor)),
+            "share": (F.col("n") + smoothing) / F.sum(F.col("n") + smoothing).over(per_group),
         }
     )
     base = shares.where(F.col("g") == F.lit(baseline)).select("bin", F.col("share").alias("base_share"))

@@ -469,8 +469,7 @@ def woe_logistic_scorecard_job(spark: SparkSession, data_dir: str, snapshot=DEFA
     encoded, features = models.woe_encode(data, woe)
     model = models.fit_logistic(encoded.where(F.col("split") == "train"), features)
     model.write().overwrite().save(_model_path(spark, data_dir, "woe_scorecard", snapshot))
-    scored = models.score(model, encoded)
-    return scored.withColumn("score", models.scorecard_points())
+    return models.score(model, encoded, models.scorecard_points().alias("score"))
 
 
 def risk_share_by_country_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:

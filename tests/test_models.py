@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators import models
-from riskspark.plans.jobs import customer_train_test_split_job
+from riskspark.plans.jobs import customer_train_test_split_job, woe_logistic_scorecard_job
 from riskspark.plans.risk_table import customer_risk_table, materialise
 from riskspark.sources.tables import read_transactions
 
@@ -62,6 +62,17 @@ def test_woe_table(spark, labelled):
         assert len(ivs) == 1 and next(iter(ivs)) >= 0
 
 
+def test_scorecard_points_follow_the_odds(spark, sf0001):
+    rows = woe_logistic_scorecard_job(spark, sf0001).collect()
+    assert rows and all(math.isfinite(r["score"]) for r in rows)
+    for r in rows:
+        p = r["risk_probability"]
+        if 1e-6 < p < 1 - 1e-6:
+            assert math.isclose(r["score"], 600 + 20 * math.log2((1 - p) / p / 50), abs_tol=1e-6)
+    ordered = sorted(rows, key=lambda r: r["score"])
+    assert all(a["risk_probability"] >= b["risk_probability"] for a, b in zip(ordered, ordered[1:]))
+
+
 def test_model_explanation_round_trips_fitted_weights(spark):
     # Made-up customers: the label follows x1 only; x2 is noise.
     rows = [(float(i % 7), float((i * 3) % 5), int(i % 7 >= 4)) for i in range(80)]

@@ -9,7 +9,7 @@ from riskspark.operators.stability import bin_index, quantile_edges, stability_i
 from riskspark.plans import jobs
 
 
-def brute_psi(base, other, bins, floor=1e-4):
+def brute_psi(base, other, bins):
     base = np.array([v for v in base if v is not None], dtype=float)
     other = np.array([v for v in other if v is not None], dtype=float)
     edges = sorted(set(np.quantile(base, [j / bins for j in range(1, bins)]).tolist()))
@@ -17,7 +17,7 @@ def brute_psi(base, other, bins, floor=1e-4):
     def shares(values):
         idx = np.array([sum(v > e for e in edges) for v in values])
         counts = np.array([(idx == b).sum() for b in range(len(edges) + 1)], dtype=float)
-        return np.maximum(counts / len(values), floor)
+        return (counts + 0.5) / (counts + 0.5).sum()
 
     e, a = shares(base), shares(other)
     return float(((a - e) * np.log(a / e)).sum())
