@@ -9,7 +9,8 @@ Most words of a corpus repeat, which saves most of the segmentation.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -28,6 +29,18 @@ SLICE_CHARS = 4_000_000
 _CHUNK = re.compile(" +[^ ]*")
 
 
+class _WordTable(dict):
+    """The ids of each word met so far; a new word is segmented when it is looked up."""
+
+    def __init__(self, segment: Callable[[str], list[int]], known: dict[str, bytes]):
+        super().__init__(known)
+        self.segment = segment
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = array("I", self.segment(word)).tobytes()
+        return ids
+
+
 class PieceCodec:
     """Encodes and decodes whole texts exactly as the library does with the same model."""
 
@@ -39,8 +52,8 @@ class PieceCodec:
         if any(MARKER in piece.lstrip(MARKER) for piece in pieces) or self.library.normalize("ﬁ  x") != "▁ﬁ▁▁x":
             raise ValueError("the model's pieces cross white space, or it rewrites text: words can't be encoded apart")
         self.begin, self.end = (np.uint32(x).tobytes() for x in (self.library.bos_id(), self.library.eos_id()))
-        self.lone_marker = np.uint32(self.library.piece_to_id(MARKER)).tobytes()
-        self.table: dict[str, bytes] = {}
+        # An empty text has no ids, but an empty word is a marker alone.
+        self.table = _WordTable(self.library.encode, {"": np.uint32(self.library.piece_to_id(MARKER)).tobytes()})
 
     def _words(self, text: str) -> list[str]:
         """The text cut before each run of spaces, without the first marker of each piece."""
@@ -51,20 +64,12 @@ class PieceCodec:
             return text.split(" ")
         return [chunk[1:] for chunk in _CHUNK.findall(" " + text)]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.table) > TABLE_WORDS:
-            self.table = dict(islice(self.table.items(), TABLE_WORDS // 2))
-        new = list(words - self.table.keys())
-        for word, ids in zip(new, self.library.encode(new, num_threads=1)):
-            self.table[word] = np.array(ids, np.uint32).tobytes()
-        self.table[""] = self.lone_marker
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids with begin and end, as little-endian unsigned 32-bit integers."""
-        cut = [self._words(text) for text in texts]
-        self._learn(set().union(*cut))
+        if len(self.table) > TABLE_WORDS:
+            self.table = _WordTable(self.library.encode, dict(islice(self.table.items(), TABLE_WORDS // 2)))
         entry = self.table.__getitem__
-        return [b"".join((self.begin, *map(entry, words), self.end)) for words in cut]
+        return [b"".join((self.begin, *map(entry, self._words(text)), self.end)) for text in texts]
 
     def decode(self, ids: bytes) -> str:
         return self.library.decode(np.frombuffer(ids, "<u4").tolist())
