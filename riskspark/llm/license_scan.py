@@ -1,10 +1,12 @@
 """Licences of source files: from their own text, or from the nearest directory that has one.
 
-Each line of a file, and the whole of a licence file, is compared with short
-templates by the cosine of their TF-IDF vectors. The vectors are sparse: only
-words of the templates count, and their weights come from all scanned lines. A
-file without a licence of its own takes that of the nearest directory above it
-that holds a licence file.
+Every run of words in a file, across line breaks, is compared with templates of
+about the same length by the cosine of their TF-IDF vectors. The vectors are sparse: only
+words of the templates count, and their weights come from all scanned lines. Names
+and versions tell licences apart, so a run that lacks those of a template is no
+match. A licence file is what its heading says, since its text may name other
+licences. A file without a licence of its own takes that of the nearest directory
+above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ TEMPLATES = [
     ("GPL-2.0", "licensed under the gnu general public license version 2"),
     ("GPL-3.0", "licensed under the gnu general public license version 3"),
     ("LGPL-3.0", "licensed under the gnu lesser general public license version 3"),
+    ("GPL-2.0", "gnu general public license as published by the free software foundation either version 2 of the license"),
+    ("GPL-3.0", "gnu general public license as published by the free software foundation either version 3 of the license"),
+    ("LGPL-3.0", "gnu lesser general public license as published by the free software foundation either version 3 of the license"),
     ("MPL-2.0", "subject to the terms of the mozilla public license version 2.0"),
     ("BSD-3-Clause", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("BSD-3-Clause", "released under the bsd license"),
@@ -38,7 +43,15 @@ TEMPLATES = [
     ("Unlicense", "free and unencumbered software released into the public domain"),
 ]
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
-_WORD = re.compile(r"\d+(?:\.\d+)*|[a-z]+")
+#: Words that a match must share with its template, as it must all numbers.
+TELLING = set("license apache mit gnu lesser mozilla bsd cc by nc sa hereby redistribution unencumbered".split())
+#: Words that a statement may have besides those of its template, and words at the start of a licence file that name it.
+MORE_WORDS, HEADING_WORDS = 4, 24
+#: Characters of a text that are split into words at a time.
+SLICE_CHARS = 1 << 16
+#: Versions count without their final zeros: 2.0 is 2.
+_WORD = re.compile(r"(\d+(?:\.\d*[1-9]\d*)*|[a-z]+)(?:\.0+(?!\d))*")
+_BREAK = re.compile(r"[^0-9a-z.]")
 _WORDS = sorted({word for _, text in TEMPLATES for word in _WORD.findall(text)})
 
 
@@ -54,39 +67,74 @@ def _word_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class TemplateMatcher:
-    """Finds the template nearest to a text by TF-IDF cosine."""
+    """Finds the template nearest to any run of a text's words by TF-IDF cosine."""
 
     def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-        vectors = [self._vector(text) for _, text in TEMPLATES]
-        self.by_word: dict[str, list[tuple[int, float]]] = {}
-        for i, vector in enumerate(vectors):
-            for word, value in vector.items():
-                self.by_word.setdefault(word, []).append((i, value))
-
-    def _vector(self, text: str, other: float = 0.0) -> dict[str, float]:
-        """Unit vector of the template words; words of no template only add to the length."""
-        counts = Counter(_WORD.findall(text))
-        values = {word: n * self.weights[word] for word, n in counts.items() if word in self.weights}
-        strange = sum(n for word, n in counts.items() if word not in self.weights)
-        length = (sum(v * v for v in values.values()) + other * strange) ** 0.5
-        return {word: v / length for word, v in values.items()} if length else {}
-
-    def best(self, text: str) -> tuple[float, str | None]:
-        """The highest cosine and its licence; ties go to the earlier template."""
-        scores = np.zeros(len(TEMPLATES))
-        for word, value in self._vector(text.lower(), 1.0).items():
-            for i, weight in self.by_word[word]:
-                scores[i] += value * weight
-        top = int(scores.argmax())
-        return float(scores[top]), TEMPLATES[top][0] if scores[top] > 0 else None
+        # Number 0 is a word of no template, which only adds to the length, and the last one no word at all.
+        self.numbers = {word: i for i, word in enumerate(_WORDS, 1)}
+        self.weights = np.array([1.0, *(weights[word] for word in _WORDS), 0.0])
+        self.templates = []
+        for name, text in TEMPLATES:
+            words = _WORD.findall(text)
+            counts = np.bincount([self.numbers[word] for word in words], minlength=len(self.weights))
+            vector = counts * self.weights
+            telling = {self.numbers[word] for word in words if word in TELLING or word[0].isdigit()}
+            # A statement may have a few words more than its template.
+            for more in (0, MORE_WORDS):
+                self.templates.append((name, len(words) + more, telling, vector / np.linalg.norm(vector) * self.weights))
+        self.longest = max(size for _, size, _, _ in self.templates)
+
+    def _slices(self, text: str) -> Iterator[np.ndarray]:
+        """The numbers of a text's words, in slices that share enough words for no run to be cut."""
+        shared = blank = np.full(self.longest - 1, len(self.weights) - 1)
+        start = 0
+        while start < len(text):
+            end = _BREAK.search(text, start + SLICE_CHARS)
+            end = end.start() if end else len(text)
+            words = [self.numbers.get(word, 0) for word in _WORD.findall(text, start, end)]
+            words = np.concatenate([shared, np.array(words, np.int64), blank[: len(blank) * (end == len(text))]])
+            yield words
+            shared, start = words[len(words) - len(blank) :], end
+
+    def _best(self, words: np.ndarray) -> tuple[float, str | None]:
+        best, present = (0.0, None), set(np.unique(words).tolist())
+        for name, size, telling, values in self.templates:
+            if not telling <= present:
+                continue
+            whole = np.ones(len(words) - size + 1, bool)
+            for word in telling:
+                seen = np.concatenate([[0], np.cumsum(words == word)])
+                whole &= seen[size:] > seen[:-size]
+            runs = np.lib.stride_tricks.sliding_window_view(words, size)[whole]
+            if not len(runs):
+                continue
+            repeats = np.where(runs > 0, sum(runs == runs[:, i : i + 1] for i in range(size)), 1)
+            score = float((values[runs].sum(axis=1) / np.sqrt((self.weights[runs] ** 2 * repeats).sum(axis=1))).max())
+            if score > best[0] + 1e-9:
+                best = score, name
+        return best
+
+    def best(self, text: str, least_heading: float | None = None) -> tuple[float, str | None]:
+        """The highest cosine and its licence; ties go to the earlier template.
+
+        With ``least_heading``, a heading that scores as much decides alone.
+        """
+        best = 0.0, None
+        for i, words in enumerate(self._slices(text.lower())):
+            if i == 0 and least_heading is not None:
+                blank = words[: self.longest - 1]
+                heading = self._best(np.concatenate([words[: len(blank) + HEADING_WORDS], blank]))
+                if heading[0] >= least_heading:
+                    return heading
+            best = max(best, self._best(words), key=lambda x: x[0])
+        return best
 
 
 def file_licenses(files: DataFrame, least_score: float = 0.7) -> DataFrame:
     """The licence of every row of ``files (path, text)``.
 
     Returns ``path``, ``license`` (null: none found), ``score`` (the best cosine in
-    the file's own text) and ``inherited_from`` (the directory it was taken from, or
+    the file's own text, 0 if nothing there names a licence) and ``inherited_from`` (the directory it was taken from, or
     null). Paths use ``/``. A null path has no directories to inherit from; a null
     text has no lines. Of several licences in a directory the best match counts,
     then the first by name. Rows that repeat a path are judged each by its text.
@@ -99,7 +147,10 @@ def file_licenses(files: DataFrame, least_score: float = 0.7) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = TemplateMatcher(weights)
         for batch in batches:
-            best = [max((matcher.best(line) for line in (text.as_py() or "").split("\n")), key=lambda x: x[0]) for text in batch["text"]]
+            best = []
+            for path, text in zip(batch["path"].to_pylist(), batch["text"]):
+                titled = re.match(LICENSE_FILES, (path or "").rsplit("/", 1)[-1])
+                best.append(matcher.best(text.as_py() or "", least_score if titled else None))
             scores, names = [x for x, _ in best], [name if x >= least_score else None for x, name in best]
             yield pa.RecordBatch.from_arrays([batch["path"], pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["path", "license", "score"])
 

@@ -76,3 +76,22 @@ def test_licenses_come_from_the_text_or_the_nearest_directory(spark):
         ("top.py", None, None), ("", "MIT", None), ("", None, None),
     ], key=str)
     assert file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_licenses_are_read_across_line_breaks(spark):
+    notice = (
+        "# This program is free software; you can redistribute it and/or modify it under the terms of the GNU General\n"
+        "Public License as published by the Free Software Foundation; either\nversion {} of the License, or any later version."
+    )
+    lesser = "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n" + "text " * 50 + "version 3 of the GNU General Public License"
+    files = {
+        "a/2.c": (notice.format(2), "GPL-2.0"), "a/3.c": (notice.format(3), "GPL-3.0"),
+        "b/2.c": ("Under the GNU General Public License\nversion 2", "GPL-2.0"), "b/3.c": ("Under the GNU General Public License\nversion 3", "GPL-3.0"),
+        "c/LICENSE": ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n" + "text " * 50, "GPL-2.0"), "c/x.c": ("code", "GPL-2.0"),
+        "d/COPYING": (lesser, "LGPL-3.0"), "e.txt": ("MIT released the study under embargo.", None),
+        "g.txt": ("Released under the terms of the\nMIT license", "MIT"),
+    }
+    # Plain lines, so that the words of the licences are as rare as in real folders.
+    rows = [(path, text) for path, (text, _) in files.items()] + [("f.txt", "the code under general use\n" * 2000)]
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: name for path, (_, name) in files.items()} | {"f.txt": None}
