@@ -42,9 +42,10 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "licensed under cc by sa 4.0"),
     ("Unlicense", "free and unencumbered software released into the public domain"),
 ]
+TEMPLATES += [(name, f"spdx license identifier {name.lower()}") for name in dict.fromkeys(name for name, _ in TEMPLATES)]
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 #: Words that a match must share with its template, as it must all numbers.
-TELLING = set("license apache mit gnu lesser mozilla bsd cc by nc sa hereby redistribution unencumbered".split())
+TELLING = set("license spdx apache mit gnu lesser gpl lgpl mozilla mpl bsd cc by nc sa unlicense hereby redistribution unencumbered".split())
 #: Words that a statement may have besides those of its template, and words at the start of a licence file that name it.
 MORE_WORDS, HEADING_WORDS = 4, 24
 #: Characters of a text that are split into words at a time.
@@ -79,8 +80,8 @@ class TemplateMatcher:
             counts = np.bincount([self.numbers[word] for word in words], minlength=len(self.weights))
             vector = counts * self.weights
             telling = {self.numbers[word] for word in words if word in TELLING or word[0].isdigit()}
-            # A statement may have a few words more than its template.
-            for more in (0, MORE_WORDS):
+            # A statement may have a few words more than its template; the form of an identifier line is fixed.
+            for more in (0,) if "spdx" in words else (0, MORE_WORDS):
                 self.templates.append((name, len(words) + more, telling, vector / np.linalg.norm(vector) * self.weights))
         self.longest = max(size for _, size, _, _ in self.templates)
 

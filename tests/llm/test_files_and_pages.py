@@ -95,3 +95,14 @@ def test_licenses_are_read_across_line_breaks(spark):
     rows = [(path, text) for path, (text, _) in files.items()] + [("f.txt", "the code under general use\n" * 2000)]
     got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {path: name for path, (_, name) in files.items()} | {"f.txt": None}
+
+
+def test_licenses_are_found_in_long_lines_and_identifiers(spark):
+    files = {f"{n}.js": ("Licensed under the Apache License, Version 2.0. " + " ".join(f"w{i}" for i in range(n)), "Apache-2.0") for n in (400, 3000, 30_000)}
+    files["end.js"] = (" ".join(f"w{i}" for i in range(30_000)) + " released under the MIT license", "MIT")
+    names = ["MIT", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "Apache-2.0", "BSD-3-Clause", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "Unlicense"]
+    files |= {f"by-{name}.c": (f"/* SPDX-License-Identifier: {name} */\nint x;", name) for name in names}
+    files |= {"later.c": ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), "other.c": ("// SPDX-License-Identifier: BSD-2-Clause", None)}
+    rows = [(path, text) for path, (text, _) in files.items()]
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: name for path, (_, name) in files.items()}
