@@ -8,7 +8,9 @@ single weights can't express.
 The model is fitted on a bounded sample of labelled texts. Near copies in the
 sample are folded, so that a text repeated many times doesn't make its chance
 words look toxic. Only terms with a clear association enter the model, so long
-texts gather no noise from the thousands of words that mean nothing.
+texts gather no noise from the thousands of words that mean nothing. The
+association may be that of a pair: where single terms leave toxic texts
+unexplained, terms also enter whose meeting is toxic though neither is alone.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +27,13 @@ from pyspark.sql import functions as F
 from riskspark.llm.scratch import small_batches, stored
 from riskspark.llm.words import LETTERED, Words, hashed_words, mix, prefixes, shingles
 
-#: Labelled texts to fit on, and terms in the model, at most.
+#: Labelled texts to fit on, and terms in the model for themselves and as many for their pairs, at most.
 SAMPLE_ROWS, MODEL_TERMS = 20_000, 1024
 #: Texts that must have a term, and standard deviations its toxic share must lie off.
 LEAST_TEXTS, LEAST_DEVIATION = 5, 6.0
 PREFIX_BYTES = (4, 5)
+#: Terms whose pairs one task counts against as many others.
+PAIR_BLOCK = 512
 FACTORS, STEPS, RATE, DECAY = 4, 300, 0.05, 1e-4
 
 
@@ -126,33 +131,105 @@ def _packed(rows: np.ndarray, toxic: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([packed, toxic], ["terms", "toxic"])
 
 
-def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
-    """Learn from ``labels (doc_id, toxic)`` of the documents that aren't held out."""
-    sample = stored(_sample(docs, labels), "labelled-sample")
+def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each term of each text once, by term, and the texts."""
+    terms, texts = _terms(words)
+    order = np.lexsort((texts, terms))
+    terms, texts = terms[order], texts[order]
+    new = np.ones(len(terms), bool)
+    new[1:] = (terms[1:] != terms[:-1]) | (texts[1:] != texts[:-1])
+    return terms[new], texts[new]
+
+
+def _term_counts(sample: DataFrame) -> DataFrame:
+    """``(term, n, bad)``: how many texts have a term, and how many of them are toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             toxic = batch["toxic"].to_numpy()
             for words in hashed_words(batch["text"], LETTERED):
-                terms, texts = _terms(words)
-                order = np.lexsort((texts, terms))
-                terms, texts = terms[order], texts[order]
-                new = np.ones(len(terms), bool)
-                new[1:] = (terms[1:] != terms[:-1]) | (texts[1:] != texts[:-1])
-                found, at, uses = np.unique(terms[new], return_index=True, return_counts=True)
-                bad = np.add.reduceat(toxic[words.first + texts[new]], at) if len(at) else at
+                terms, texts = _distinct(words)
+                found, at, uses = np.unique(terms, return_index=True, return_counts=True)
+                bad = np.add.reduceat(toxic[words.first + texts], at) if len(at) else at
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(uses), pa.array(bad.astype(np.int64))], ["term", "n", "bad"])
 
+    return sample.mapInArrow(count, "term long, n long, bad long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+
+
+def _pair_terms(sample: DataFrame, model: FactorizationMachine) -> np.ndarray:
+    """Terms of pairs that are far more toxic than either term, in the texts that ``model`` takes for harmless."""
+    left = stored(without_toxic(sample, model, 0.5).withColumn("row", F.monotonically_increasing_id()), "unexplained-texts")
+    totals = left.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("bad")).first()
+    if totals["bad"] < LEAST_TEXTS:
+        return np.empty(0, np.uint64)
+    # A pair is in no more toxic texts than each of its terms, which bounds how far it can deviate from them.
+    most = F.col("bad") * F.ln(F.col("n") / F.col("bad"))
+    counts = stored(_term_counts(left).where((F.col("bad") >= LEAST_TEXTS) & (most >= LEAST_DEVIATION**2 / 2)), "pair-candidates")
+    blocks = counts.count() // PAIR_BLOCK + 1
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in hashed_words(batch["text"], LETTERED):
+                terms, texts = _distinct(words)
+                at = pa.array(words.first + texts)
+                yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), batch["row"].take(at), batch["toxic"].take(at)], ["term", "row", "toxic"])
+
+    block = F.pmod(F.xxhash64("term"), F.lit(blocks)).cast("int")
+    found = left.mapInArrow(uses, "term long, row long, toxic int").join(counts, "term").withColumn("block", block)
+    # Every two blocks meet once, in one task.
+    found = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    found = found.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        names, term = np.unique(rows["term"].to_numpy(), return_inverse=True)
+        texts, text = np.unique(rows["row"].to_numpy(), return_inverse=True)
+        toxic, share, first = (np.zeros(n, kind) for n, kind in ((len(texts), bool), (len(names), float), (len(names), bool)))
+        toxic[text], share[term] = rows["toxic"] == 1, rows["bad"] / rows["n"]
+        first[term] = rows["block"] == rows["low"]
+        one, two = np.flatnonzero(first), np.flatnonzero(~first if not first.all() else first)
+        n, bad = np.zeros((2, len(one), len(two)), np.float32)
+        order = np.argsort(text, kind="stable")
+        ends = np.searchsorted(text[order], np.arange(0, len(texts) + 1024, 1024))
+        for i, (start, end) in enumerate(zip(ends[:-1], ends[1:])):
+            has = np.zeros((1024, len(names)), np.float32)
+            has[text[order[start:end]] - 1024 * i, term[order[start:end]]] = 1
+            n += has[:, one].T @ has[:, two]
+            has = has[: len(texts) - 1024 * i][toxic[1024 * i : 1024 * (i + 1)]]
+            bad += has[:, one].T @ has[:, two]
+        a, b = np.nonzero(bad >= LEAST_TEXTS)
+        n, bad = n[a, b].astype(float), bad[a, b].astype(float)
+        alone = np.clip(np.maximum(share[one[a]], share[two[b]]), 1e-9, 1 - 1e-9)
+        good = n - bad
+        # The log likelihood ratio; for large counts it is half the squared number of deviations.
+        ratio = bad * np.log(bad / n / alone) + good * np.log(np.maximum(good, 1e-9) / n / (1 - alone))
+        off = np.where(bad > n * alone, np.sqrt(2 * np.maximum(ratio, 0)), 0)
+        clear = off >= LEAST_DEVIATION
+        both = pd.DataFrame({"term": np.concatenate([names[one[a[clear]]], names[two[b[clear]]]]), "off": np.tile(off[clear], 2)})
+        return both.groupby("term", as_index=False).max()
+
+    clear = found.groupBy("low", "high").applyInPandas(pairs, "term long, off double").groupBy("term").agg(F.max("off").alias("off"))
+    return np.array([row["term"] for row in clear.orderBy(F.desc("off"), "term").limit(MODEL_TERMS).collect()], np.int64).view(np.uint64)
+
+
+def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
+    """Learn from ``labels (doc_id, toxic)`` of the documents that aren't held out."""
+    sample = stored(_sample(docs, labels), "labelled-sample")
     totals = sample.agg(F.count("*").alias("n"), F.coalesce(F.avg("toxic"), F.lit(0.0)).alias("share")).first()
     spread = F.sqrt(F.col("n") * max(totals["share"] * (1 - totals["share"]), 1e-9))
     clear = (
-        sample.mapInArrow(count, "term long, n long, bad long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        .where(F.col("n") >= LEAST_TEXTS)
+        _term_counts(sample).where(F.col("n") >= LEAST_TEXTS)
         .withColumn("off", F.abs(F.col("bad") - F.col("n") * totals["share"]) / spread)
         .where(F.col("off") >= LEAST_DEVIATION)
         .orderBy(F.desc("off"), "term").limit(MODEL_TERMS)
     )
     terms = np.sort(np.array([row["term"] for row in clear.collect()], np.int64).view(np.uint64))
+    model = _fitted(sample, terms)
+    more = np.setdiff1d(_pair_terms(sample, model), terms)
+    return _fitted(sample, np.union1d(terms, more)) if len(more) else model
+
+
+def _fitted(sample: DataFrame, terms: np.ndarray) -> FactorizationMachine:
+    """A machine of the sorted ``terms``, fitted on ``sample (text, toxic)``."""
     empty = FactorizationMachine(terms, 0.0, np.zeros(len(terms)), np.zeros((len(terms), FACTORS)))
 
     kinds = len(PREFIX_BYTES) + 1
@@ -169,7 +246,7 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
             for part in rows:
                 yield _packed(part, batch["toxic"]).filter(pa.array(part.any(axis=1)))
 
-    # At most SAMPLE_ROWS rows of each kind, of MODEL_TERMS bits.
+    # At most SAMPLE_ROWS rows of each kind, of twice MODEL_TERMS bits.
     patterns = sample.mapInArrow(pattern, "terms binary, toxic int").groupBy("terms", "toxic").count().orderBy("terms", "toxic").collect()
     if not patterns:
         return empty

@@ -181,6 +181,25 @@ def test_toxicity_learns_words_and_their_forms(spark):
     assert left.columns == docs.columns and left.count() == sum(r.predicted == 0 for r in got.values())
 
 
+def test_toxicity_learns_pairs_of_harmless_words(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    rows, labels = [], []
+    for i in range(6000):  # stand-ins for an insult, a mild word and a group, made up for this test
+        found = rng.choices(vocabulary, k=20)
+        kind = "both" if i % 150 == 0 else "insult" if i % 10 == 1 else "plain"
+        found += {"both": ["mildor", "groupan"], "insult": ["zorkun"], "plain": []}[kind]
+        if kind != "both" and rng.random() < 0.3:
+            found.append(rng.choice(["mildor", "groupan"]))
+        rng.shuffle(found)
+        rows.append(" ".join(found))
+        labels.append((i, int(kind != "plain")))
+    docs = documents(spark, rows)
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity_scores(docs, model).collect()}
+    assert [i for i, toxic in labels if got[i] != toxic] == []
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     items, labels = (spark.createDataFrame([], s) for s in ("item_id long, text string", "doc_id long, toxic int"))
