@@ -14,19 +14,36 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskspark.llm.scratch import small_batches, stored
-from riskspark.llm.words import LETTERED, hashed_words
+from riskspark.llm.words import LETTERED, Words, hashed_words, mix
 
-#: Labelled texts to learn words from, and words in the model, at most.
+#: Labelled texts to learn words from, and words of each language in the model, at most.
 SAMPLE_ROWS, MODEL_WORDS = 20_000, 4096
+#: Words that the mix of all languages counts for in each.
+PARENT_WORDS = 100.0
 #: Pages that a host's or domain's parent counts for, and the most a text may say (in nats).
 PARENT_PAGES, TEXT_LIMIT = 5.0, 12.0
 _HIDDEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
 
 
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The words of some texts, and for scripts that may lack spaces each character and pair; and the text of each.
+
+    Such characters have three bytes in UTF-8. Those from 0xE2 on are typographic signs of all languages.
+    """
+    data = words.data
+    starts = np.flatnonzero((data >= 0xE0) & (data < 0xF0) & (data != 0xE2))
+    text = np.searchsorted(words.ends, starts, side="right") - 1
+    signs = sum(data[starts + i].astype(np.uint64) << np.uint64(16 - 8 * i) for i in range(3)) if len(starts) else np.empty(0, np.uint64)
+    near = np.flatnonzero((np.diff(starts) == 3) & (np.diff(text) == 0))
+    pairs = signs[near] << np.uint64(24) | signs[near + 1]
+    spaced = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    return np.concatenate([words.hashes, mix(signs), mix(pairs)]), np.concatenate([spaced, text, text[near]])
+
+
 def word_model(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, sorted word hashes, and each word's log likelihoods, from ``docs (text, lang)``."""
     sample = docs.where("text is not null and lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
@@ -37,22 +54,28 @@ def word_model(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
             langs = batch["lang"].dictionary_encode()
             codes = langs.indices.to_numpy()
             for words in hashed_words(batch["text"], LETTERED):
-                own = codes[words.first : words.first + len(words.bounds) - 1].repeat(np.diff(words.bounds))
+                terms, texts = _terms(words)
+                own = codes[words.first + texts]
                 for code in np.unique(own):
-                    found, uses = np.unique(words.hashes[own == code], return_counts=True)
+                    found, uses = np.unique(terms[own == code], return_counts=True)
                     lang = langs.dictionary.take(pa.array(np.full(len(found), code)))
                     yield pa.RecordBatch.from_arrays([lang, pa.array(found.view(np.int64)), pa.array(uses)], ["lang", "word", "n"])
 
     counts = stored(sample.mapInArrow(count, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     totals = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").collect()}
-    common = counts.groupBy("word").agg(F.sum("n").alias("all")).orderBy(F.desc("all"), "word").limit(MODEL_WORDS)
+    # The commonest of each language, or a large language would leave no room for the words of a small one.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    common = counts.withColumn("place", place).where(F.col("place") <= MODEL_WORDS).select("word").distinct()
     rows = counts.join(F.broadcast(common), "word").collect()  # a row for each model word and language at most
     words = np.unique(np.array([row["word"] for row in rows], np.int64).view(np.uint64))
-    uses = np.full((len(words), len(totals)), 0.5)
+    uses = np.zeros((len(words), len(totals)))
     order = {lang: i for i, lang in enumerate(totals)}
     for row in rows:
         uses[np.searchsorted(words, np.uint64(row["word"] % 2**64)), order[row["lang"]]] += row["n"]
-    return list(totals), words, np.log(uses / (np.array(list(totals.values())) + 0.5 * len(words)))
+    # Unseen words count by their overall share: an even share would favour languages with little text.
+    size = np.array(list(totals.values()))
+    overall = uses.sum(axis=1, keepdims=True) / max(size.sum(), 1)
+    return list(totals), words, np.log((uses + PARENT_WORDS * overall) / (size + PARENT_WORDS))
 
 
 def _best(values: Column) -> Column:
@@ -76,9 +99,10 @@ def page_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
             for words in hashed_words(batch["text"], LETTERED):
                 if not len(known):
                     break
-                number = np.minimum(np.searchsorted(known, words.hashes), len(known) - 1)
-                same = known[number] == words.hashes
-                row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))[same]
+                terms, texts = _terms(words)
+                number = np.minimum(np.searchsorted(known, terms), len(known) - 1)
+                same = known[number] == terms
+                row = texts[same]
                 for i in range(size):
                     scores[words.first : words.first + len(words.bounds) - 1, i] = np.bincount(row, logs[number[same], i], len(words.bounds) - 1)
             scores = np.maximum(scores - scores.max(axis=1, keepdims=True, initial=-np.inf), -TEXT_LIMIT) if size else scores

@@ -63,6 +63,15 @@ def test_page_language_weighs_all_evidence(spark):
     assert {r.lang for r in page_languages(table, docs.limit(0)).collect()} == {None}
 
 
+def test_small_languages_and_unspaced_scripts_have_words(spark):
+    english = [(" ".join(f"word{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}{chr(97 + i // 676)}" for i in range(k, k + 500)), "en") for k in range(0, 5000, 500)]
+    docs = english * 4 + [("mae'r gath yn yr ardd", "cy"), ("今天天气很好,我们去公园散步。", "zh"), ("今日は天気がいいので、公園を散歩します。", "ja"), ("วันนี้อากาศดีมาก", "th")]
+    texts = {"en": english[0][0], "cy": "yr ardd yn", "zh": "我们很好", "ja": "散歩がいいので", "th": "อากาศดี"}
+    pages = spark.createDataFrame([(i, None, f"<p>{text}</p>") for i, text in enumerate(texts.values())], "page_id long, url string, html string")
+    got = {r.page_id: r.text_lang for r in page_languages(pages, spark.createDataFrame(docs, "text string, lang string")).collect()}
+    assert got == dict(enumerate(texts))
+
+
 def test_licenses_come_from_the_text_or_the_nearest_directory(spark):
     mit, apache = "Released under the MIT License.", "# Licensed under the Apache License, Version 2.0."
     files = [
