@@ -33,11 +33,12 @@ _POWERS = _powers(SLICE_BYTES + 1)
 
 
 class Alphabet:
-    """Which bytes form words; A-Z count as a-z."""
+    """Which bytes form words; A-Z count as a-z, unless ``cased``."""
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, cased: bool = False):
         codes = mix(np.arange(1, 257, dtype=np.uint64))
-        codes[65:91] = codes[97:123]
+        if not cased:
+            codes[65:91] = codes[97:123]
         codes[list(separators)] = 0
         self.codes = codes
         self.inside = codes != 0
@@ -45,6 +46,8 @@ class Alphabet:
 
 #: Words between white space.
 SPACED = Alphabet(b" \t\n\v\f\r")
+#: The same, with capitals told apart.
+CASED = Alphabet(b" \t\n\v\f\r", cased=True)
 #: Words of ASCII letters, digits and non-ASCII characters.
 LETTERED = Alphabet(bytes(b for b in range(128) if not chr(b).isalnum()))
 
