@@ -18,6 +18,7 @@ from riskspark.llm.language_id import page_languages
 from riskspark.llm.line_dedup import without_repeated_lines
 from riskspark.llm.near_duplicates import near_duplicate_groups
 from riskspark.llm.sentence_pieces import encoded_texts
+from riskspark.llm.text_quality import judged_documents
 from riskspark.llm.token_shards import write_token_shards
 from riskspark.llm.toxicity import held_out, toxicity_scores, train
 from riskspark.llm.vector_search import top_products
@@ -95,3 +96,9 @@ def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every web page, from its text, markup, address and host."""
     return page_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents read like those labelled as good, and the plain counts that rule some out."""
+    trusted = read_table(spark, data_dir, "labels").where("quality = 1")
+    return judged_documents(read_table(spark, data_dir, "documents"), trusted)
