@@ -22,20 +22,15 @@ def documents(spark, texts):
 
 
 def runs_of(words):
-    """All runs by walking the text once for every period."""
-    found = []
+    """All runs by comparing the whole text with itself, shifted by every period."""
+    numbers, found = np.unique(np.array(words or [""]), return_inverse=True)[1], {}
     for q in range(1, len(words) // 4 + 1):
-        i = 0
-        while i + q < len(words):
-            start = i
-            while i + q < len(words) and words[i] == words[i + q]:
-                i += 1
-            length = i + q - start
-            smaller = any(all(words[k] == words[k + p] for k in range(start, start + length - p)) for p in range(1, q))
-            if length >= max(6, 4 * q) and not smaller:
-                found.append((start, length, q))
-            i += 1
-    return sorted(found, key=lambda run: (run[0], run[2]))
+        same = np.concatenate([[False], numbers[:-q] == numbers[q:], [False]])
+        starts, ends = np.flatnonzero(np.diff(same.astype(int))).reshape(-1, 2).T
+        for start, length in zip(starts.tolist(), (ends - starts + q).tolist()):
+            if length >= max(6, 4 * q):
+                found.setdefault((start, length), q)  # the smallest period comes first
+    return sorted(((start, length, q) for (start, length), q in found.items()), key=lambda run: (run[0], run[2]))
 
 
 @pytest.fixture(scope="module")
