@@ -18,6 +18,7 @@ from riskspark.operators import ingest
 from riskspark.operators import models
 from riskspark.operators import profile as prof
 from riskspark.operators import quality
+from riskspark.operators.history import transaction_history
 from riskspark.operators.risk import cluster_profile, label_shares, score_clusters
 from riskspark.operators.segment import Z_FEATURES, rfm_standardized
 from riskspark.plans.output import snapshot_key, write_partition
@@ -105,6 +106,11 @@ def customer_tenure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.customer_tenure(_loaded(spark, data_dir))
 
 
+def transaction_history_features_job(spark: SparkSession, data_dir: str, window_days: int = 30) -> DataFrame:
+    """What was known of the customer at every transaction: the inputs of a decision at checkout."""
+    return transaction_history(_loaded(spark, data_dir), window_days)
+
+
 # --- segmentation and the risk label ---------------------------------------------
 
 
