@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskspark.operators import customers as cust
+from riskspark.operators import fraud
 from riskspark.operators import ingest
 from riskspark.operators import models
 from riskspark.operators import profile as prof
 from riskspark.operators import quality
+from riskspark.operators.backtest import histories_at, outcome_shares
+from riskspark.operators.evaluation import binary_metrics
 from riskspark.operators.history import transaction_history
 from riskspark.operators.risk import cluster_profile, label_shares, score_clusters
 from riskspark.operators.segment import Z_FEATURES, rfm_standardized
@@ -32,7 +35,8 @@ from riskspark.plans.risk_table import (
 from riskspark.schema import CUSTOMER_NUMERIC_FEATURES, CUSTOMER_TABLE_COLUMNS, PROFILED_CATEGORIES, TRANSACTION_COLUMNS
 from riskspark.functions.time import parse_wallclock
 from riskspark.operators.arrival import late_rows
-from riskspark.plans import csv_ingest, incremental
+from riskspark.plans import csv_ingest, incremental, model_scores
+from riskspark.plans.saved_model import fit_risk_model, load_risk_model, save_risk_model
 from riskspark.session import source_key, table_path
 from riskspark.sources.csv_exports import scan_csv_lines, typed_transactions, validate_csv_lines
 from riskspark.sources.tables import read_csv_lines, read_risk_runs, read_transactions, table_location
@@ -371,10 +375,8 @@ def customer_train_test_split_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def _logistic_scores(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    data, features = models.model_features(materialise(_labelled_split(spark, data_dir, snapshot)))
-    model = models.fit_logistic(data.where(F.col("split") == "train"), features)
-    model.write().overwrite().save(_model_path(spark, data_dir, "logistic", snapshot))
-    return models.score(model, data)
+    labelled = materialise(_labelled_split(spark, data_dir, snapshot))
+    return model_scores.logistic_scores(labelled, _model_path(spark, data_dir, "logistic", snapshot))
 
 
 def risk_logistic_regression_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
@@ -429,10 +431,26 @@ def risk_score_stability_job(spark: SparkSession, data_dir: str, bins: int = 10)
 
 
 def risk_gradient_boosting_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    data, features = models.model_features(materialise(_labelled_split(spark, data_dir, snapshot)), log_rfm=False)
-    model = models.fit_gbt(data.where(F.col("split") == "train"), features)
-    model.write().overwrite().save(_model_path(spark, data_dir, "gradient_boosting", snapshot))
-    return models.score(model, data)
+    labelled = materialise(_labelled_split(spark, data_dir, snapshot))
+    return model_scores.boosted_scores(labelled, _model_path(spark, data_dir, "gradient_boosting", snapshot))
+
+
+def risk_model_comparison_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    """The interpretable risk models and the boosted one, measured on the same held-out customers."""
+    labelled = materialise(_labelled_split(spark, data_dir, snapshot))
+    fits = {
+        "logistic_regression": (model_scores.logistic_scores, "logistic"),
+        "gradient_boosting": (model_scores.boosted_scores, "gradient_boosting"),
+        "woe_scorecard": (model_scores.scorecard_scores, "woe_scorecard"),
+    }
+    scored = [
+        fit(labelled, _model_path(spark, data_dir, folder, snapshot))
+        .where(F.col("split") == "test")
+        .select(F.lit(name).alias("model"), "is_high_risk", "risk_probability")
+        for name, (fit, folder) in fits.items()
+    ]
+    metrics = binary_metrics(materialise(reduce(DataFrame.unionByName, scored)), "model", "is_high_risk", "risk_probability")
+    return metrics.withColumnsRenamed({"rows": "customers", "ones": "high_risk"})
 
 
 def risk_model_explanations_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
@@ -465,17 +483,62 @@ def woe_iv_risk_label_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_S
 
 
 def woe_logistic_scorecard_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
-    """Scorecard points per labelled customer from logistic regression on WoE-encoded attributes.
+    """Scorecard points per labelled customer from logistic regression on WoE-encoded attributes."""
+    labelled = materialise(_labelled_split(spark, data_dir, snapshot))
+    return model_scores.scorecard_scores(labelled, _model_path(spark, data_dir, "woe_scorecard", snapshot))
 
-    WoE is learnt on the training customers only, so test customers are scored
-    with encodings they did not shape.
+
+def rescore_with_new_exports_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Risk label and probability of every customer over old and newly exported rows, by the saved model.
+
+    The model is fitted on the transaction table the first time; from then on the
+    saved one is loaded, and nothing is fitted.
+    """
+    transactions = read_transactions(spark, data_dir)
+    root = table_path(spark, "saved_risk_model", source_key(data_dir), f"snapshot={snapshot_key(snapshot)}")
+    if load_risk_model(spark, root) is None:
+        save_risk_model(spark, fit_risk_model(customer_risk_labelling(transactions, snapshot)), root)
+    model = load_risk_model(spark, root)
+    exported = scan_csv_lines(read_csv_lines(spark, data_dir)).select(*TRANSACTION_COLUMNS)
+    history = ingest.load_transactions(transactions.select(*TRANSACTION_COLUMNS).unionByName(exported))
+    features = cust.with_recency(cust.customer_activity(history, with_latest=False), snapshot)
+    return model.score(features).select("CustomerId", "Recency", "Frequency", "Monetary", "is_high_risk", "risk_probability")
+
+
+def proxy_label_backtest_job(spark: SparkSession, data_dir: str, outcome_days: int = 30) -> DataFrame:
+    """Every scoring run's risk labels from what was known then, beside what customers did next.
+
+    The labels and a summary, the share of customers that stopped per run and
+    label, are written under the output root.
     """
-    data = materialise(_labelled_split(spark, data_dir, snapshot))
-    woe = materialise(models.woe_table(data.where(F.col("split") == "train")))
-    encoded, features = models.woe_encode(data, woe)
-    model = models.fit_logistic(encoded.where(F.col("split") == "train"), features)
-    model.write().overwrite().save(_model_path(spark, data_dir, "woe_scorecard", snapshot))
-    return models.score(model, encoded, models.scorecard_points().alias("score"))
+    runs = _runs(spark, data_dir)
+    snapshots = {int(r["run_id"]): r["snapshot_at"] for r in runs}
+    histories = materialise(histories_at(_loaded(spark, data_dir), snapshots, outcome_days))
+    root = table_path(spark, "proxy_label_backtest", source_key(data_dir))
+    tables = []
+    for run in runs:
+        known = materialise(histories.where(F.col("run_id") == int(run["run_id"])))
+        customers, clusters = known.count(), int(run["clusters"])
+        if customers < clusters:
+            raise ValueError(f"run {run['run_id']} has {customers} customers before {run['snapshot_at']}, fewer than its {clusters} clusters")
+        labelled = label_customers(known, k=clusters, seed=int(run["seed"]), rule=run["rule"]).customers
+        stopped = F.when(F.col("later_transactions").isNotNull(), (F.col("later_transactions") == 0).cast("int"))
+        columns = ["run_id", "CustomerId", "Recency", "Frequency", "Monetary", "is_high_risk", "later_transactions"]
+        tables.append(labelled.select(*columns, stopped.alias("disengaged")))
+    backtest = materialise(reduce(DataFrame.unionByName, tables))
+    backtest.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/labels")
+    outcome_shares(backtest).coalesce(1).write.mode("overwrite").parquet(f"{root}/outcome_shares")
+    return backtest
+
+
+def transaction_fraud_scores_job(spark: SparkSession, data_dir: str, cutoff="2024-12-01 00:00:00") -> DataFrame:
+    """A fraud probability for every transaction, by a model of the transactions before ``cutoff``; it is saved."""
+    features = materialise(fraud.fraud_features(_loaded(spark, data_dir)).withColumn("split", fraud.time_split(cutoff)))
+    model = fraud.fit_fraud_model(features.where((F.col("split") == "train") & F.col("FraudResult").isNotNull()))
+    model.write().overwrite().save(table_path(spark, "fraud_model", source_key(data_dir), f"before={snapshot_key(cutoff)}"))
+    return fraud.fraud_probability(model, features).select(
+        "TransactionId", "CustomerId", "FraudResult", "split", "fraud_probability"
+    )
 
 
 def risk_share_by_country_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
