@@ -67,7 +67,9 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     ids = trusted.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("trusted_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    hashed = _hashed(texts.join(ids, F.col("doc_id") == F.col("trusted_id"), "left"), "trusted_id")
+    # One way to join at every size, so that a small corpus shows what a large one takes: texts move once.
+    flagged = texts.join(ids.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted_id"), "left")
+    hashed = _hashed(flagged, "trusted_id")
     # A plain explode would first filter by the array's size, and build the array anew for that.
     counts = (
         hashed.select("trusted_id", F.explode_outer(F.expr(_GRAMS)).alias("gram"))
