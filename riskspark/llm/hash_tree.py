@@ -1,16 +1,16 @@
 """Sharding by a weighted hash tree: region, rack, shard.
 
-A row's key draws one child at each level. Every child gets a hash of the key
-and its own name, turned into an exponential waiting time with the child's
-weight as its rate; the shortest wait wins. So children win in proportion to
-their weights, and a change of one child's weight moves rows only into or out
-of that child's subtree.
+Every shard gets a hash of the row's key and its own number, turned into an
+exponential waiting time with the shard's weight as its rate. A rack's time is
+the shortest among its shards, a region's the shortest among its racks, and the
+row goes down the tree along the shortest times. So subtrees win rows in
+proportion to their weights, and a new or heavier shard only takes rows into
+itself, wherever in the tree it stands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,42 +31,22 @@ def even_tree(shards: int, per_rack: int = 2, racks_per_region: int = 2) -> dict
     return tree
 
 
-def with_new_shard(tree: Tree, shard: int, weight: float = 1.0) -> dict:
-    """The tree with one more shard, in a region and rack of its own.
-
-    The weights of all other subtrees stay, so rows move only into the new shard.
-    """
-    return {**tree, f"region-of-{shard}": {f"rack-of-{shard}": {shard: weight}}}
-
-
-def _weight(node) -> float:
-    return sum(map(_weight, node.values())) if isinstance(node, Mapping) else float(node)
-
-
-def _wait(key: Column, name: str, weight: float) -> Column:
-    """An exponential waiting time from the upper 52 bits of a hash, never 0 or infinite."""
-    drawn = F.shiftrightunsigned(F.xxhash64(key, F.lit(name)), 12)
-    return -F.log((drawn + F.lit(0.5)) / F.lit(2.0**52)) / F.lit(weight)
-
-
-def _draw(key: Column, node: Mapping, path: str) -> Column:
-    children = [(name, child, _weight(child)) for name, child in node.items()]
-    children = [(name, child, weight) for name, child, weight in children if weight > 0]
-    results = [
-        _draw(key, child, f"{path}/{name}") if isinstance(child, Mapping) else F.lit(int(name))
-        for name, child, _ in children
-    ]
-    if len(children) == 1:
-        return results[0]
-    waits = [_wait(key, f"{path}/{name}", weight) for name, _, weight in children]
-    shortest = F.least(*waits)
-    last = len(children) - 1
-    return reduce(lambda rest, i: F.when(waits[i] == shortest, results[i]).otherwise(rest), range(last - 1, -1, -1), results[last])
+def _draw(key: Column, node, name: str = "") -> Column | None:
+    """The shortest waiting time below ``node`` and its shard; None if nothing there has any weight."""
+    if isinstance(node, Mapping):
+        drawn = [x for x in (_draw(key, child, child_name) for child_name, child in node.items()) if x is not None]
+        return F.least(*drawn) if len(drawn) > 1 else next(iter(drawn), None)
+    if node <= 0:
+        return None
+    # The upper 52 bits of a hash, as a number that is never 0 or 1.
+    hashed = F.shiftrightunsigned(F.xxhash64(key, F.lit(int(name))), 12)
+    wait = -F.log((hashed + F.lit(0.5)) / F.lit(2.0**52)) / F.lit(float(node))
+    return F.struct(wait.alias("wait"), F.lit(int(name)).alias("shard"))
 
 
 def shard_of(key: Column, tree: Tree) -> Column:
     """The shard that ``key`` draws in ``tree``; a null key draws like any other value."""
-    return _draw(key, tree, "").cast("int")
+    return _draw(key, tree)["shard"].cast("int")
 
 
 def placed(docs: DataFrame, tree: Tree, grown: Tree) -> DataFrame:

@@ -56,8 +56,8 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Every document's shard and slot, and its shard once there is one more."""
-    tree = hash_tree.even_tree(shards)
-    placed = hash_tree.placed(read_table(spark, data_dir, "documents"), tree, hash_tree.with_new_shard(tree, shards))
+    trees = hash_tree.even_tree(shards), hash_tree.even_tree(shards + 1)
+    placed = hash_tree.placed(read_table(spark, data_dir, "documents"), *trees)
     return placed.withColumn("law", F.lit("key"))
 
 

@@ -145,8 +145,7 @@ def test_passages_equal_a_scan(spark, prose):
 def test_shards_are_even_gapless_and_grow_only_into_the_new_one(spark):
     texts = [None, "", "é"] + [str(i) for i in range(4000)]
     docs = documents(spark, texts).union(spark.createDataFrame([(None, "n", "", 0)] * 3, SCHEMA))
-    tree = hash_tree.even_tree(16)
-    rows = hash_tree.placed(docs, tree, hash_tree.with_new_shard(tree, 16)).collect()
+    rows = hash_tree.placed(docs, hash_tree.even_tree(16), hash_tree.even_tree(17)).collect()
     shards = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(16)}
     assert all(slots == list(range(len(slots))) and 180 < len(slots) < 330 for slots in shards.values())
     assert {r.grown_shard for r in rows if r.grown_shard != r.shard} == {16}
@@ -156,6 +155,14 @@ def test_shards_are_even_gapless_and_grow_only_into_the_new_one(spark):
             assert (r.size, r.text_crc32) == (len(data) + 1, zlib.crc32(data))
 
 
+def test_every_new_shard_takes_rows_only_into_itself(spark):
+    shards = [hash_tree.shard_of(F.col("id"), hash_tree.even_tree(n)).alias(f"of_{n}") for n in range(1, 21)]
+    rows = spark.range(3000).select(*shards).collect()
+    for n in range(1, 20):
+        moved = [r[n] for r in rows if r[n] != r[n - 1]]
+        assert set(moved) == {n} and 0.6 < len(moved) * (n + 1) / len(rows) < 1.4
+
+
 def test_heavier_shards_get_more(spark):
     tree = {"a": {"r": {0: 3.0}}, "b": {"s": {1: 1.0, 2: 0.0}}}
     counts = spark.range(8000).groupBy(hash_tree.shard_of(F.col("id"), tree)).count().collect()
