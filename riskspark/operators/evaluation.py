@@ -15,7 +15,7 @@ from riskspark.functions.columns import safe_ratio
 from riskspark.session import checkpoint_dir
 
 
-def _counts_below(scored: DataFrame, group: str, label: str, score: str) -> DataFrame:
+def counts_below(scored: DataFrame, group: str, label: str, score: str) -> DataFrame:
     """Per group and distinct score: rows of each outcome there (``ones``, ``zeros``) and below it."""
     counts = scored.groupBy(group, F.col(score).alias("score")).agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("ones"), F.count(F.when(F.col(label) == 0, 1)).alias("zeros")
@@ -53,7 +53,7 @@ def binary_metrics(scored: DataFrame, group: str, label: str, score: str, thresh
         F.count(F.when((F.col(label) == 0) & wrong, 1)).alias("false_positives"),
         F.count(F.when((F.col(label) == 1) & ~wrong, 1)).alias("false_negatives"),
     )
-    below = _counts_below(known, group, label, score)
+    below = counts_below(known, group, label, score)
     all_ones, all_zeros = F.col("all_ones").cast("double"), F.col("all_zeros").cast("double")
     curve = below.join(totals.select(group, F.col("ones").alias("all_ones"), (F.col("rows") - F.col("ones")).alias("all_zeros")), group)
     gap = safe_ratio(F.col("ones_below") + F.col("ones"), all_ones) - safe_ratio(F.col("zeros_below") + F.col("zeros"), all_zeros)

@@ -283,11 +283,14 @@ _BOX_SCHEMA = (
 
 
 def box_stats(df: DataFrame, column: str) -> DataFrame:
-    """Box-plot statistics: quartiles, fences, whiskers and the outlier count."""
+    """Box-plot statistics in one row: quartiles, fences, whiskers and the outlier count.
+
+    Without values all statistics are null and there are no outliers.
+    """
     spark = df.sparkSession
     f = box_fences(df, column)
     if f is None:
-        return spark.createDataFrame([], _BOX_SCHEMA)
+        return spark.createDataFrame([{"outlier_count": 0}], _BOX_SCHEMA)
     v = F.col("v")
     lf, uf = F.lit(f["lower_fence"]), F.lit(f["upper_fence"])
     row = _values(df, column).agg(

@@ -99,23 +99,36 @@ def customer_table(state: DataFrame) -> DataFrame:
     )
 
 
+def applied_versions(spark: SparkSession, root: str) -> list[int]:
+    """The runs whose batches are recorded in the ledger under ``root``, in order."""
+    return sorted(int(path.rpartition("version=")[2]) for path in finished_folders(spark, f"{root}/ledger"))
+
+
+def pending_batches(raw: DataFrame, root: str) -> DataFrame:
+    """The rows of batches that no run has recorded yet."""
+    spark = raw.sparkSession
+    entries = [f"{root}/ledger/version={version}" for version in applied_versions(spark, root)]
+    return raw.join(spark.read.parquet(*entries).select("BatchId"), "BatchId", "left_anti") if entries else raw
+
+
+def record_batches(rows: DataFrame, root: str, version: int) -> None:
+    """Note the batches of ``rows`` as applied by run ``version``; comes last in a run."""
+    rows.select("BatchId").distinct().write.mode("overwrite").parquet(f"{root}/ledger/version={version}")
+
+
 def apply_batches(raw: DataFrame, root: str) -> int:
     """Apply every batch that no earlier run recorded, in one merge; returns the newest version."""
     spark = raw.sparkSession
-    entries = finished_folders(spark, f"{root}/ledger")
-    version = max((int(path.rpartition("version=")[2]) for path in entries), default=0)
-    pending = raw
-    if entries:
-        applied = spark.read.parquet(*entries).select("BatchId")
-        pending = raw.join(applied, "BatchId", "left_anti")
-        if pending.isEmpty():
-            return version
+    version = max(applied_versions(spark, root), default=0)
+    pending = pending_batches(raw, root)
+    if version and pending.isEmpty():
+        return version
     stats = batch_statistics(pending)
     if version:
         stats = merge_statistics(spark.read.parquet(f"{root}/state/version={version}"), stats)
     version += 1
     stats.write.mode("overwrite").parquet(f"{root}/state/version={version}")
-    pending.select("BatchId").distinct().write.mode("overwrite").parquet(f"{root}/ledger/version={version}")
+    record_batches(pending, root, version)
     return version
 
 

@@ -20,10 +20,13 @@ from riskspark.operators import models
 from riskspark.operators import profile as prof
 from riskspark.operators import quality
 from riskspark.operators.backtest import histories_at, outcome_shares
+from riskspark.operators.binning import numeric_bins
 from riskspark.operators.evaluation import binary_metrics
 from riskspark.operators.history import transaction_history
+from riskspark.operators.periods import daily_summaries, quantiles_of_periods
 from riskspark.operators.risk import cluster_profile, label_shares, score_clusters
 from riskspark.operators.segment import Z_FEATURES, rfm_standardized
+from riskspark.operators.survival import survival_curve
 from riskspark.plans.output import snapshot_key, write_partition
 from riskspark.plans.risk_table import (
     DEFAULT_SNAPSHOT,
@@ -115,6 +118,11 @@ def transaction_history_features_job(spark: SparkSession, data_dir: str, window_
     return transaction_history(_loaded(spark, data_dir), window_days)
 
 
+def customer_survival_curve_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT, lapse_days: int = 30) -> DataFrame:
+    """Share of customers still active after so many days, by the channel they came through."""
+    return survival_curve(_loaded(spark, data_dir), snapshot, lapse_days)
+
+
 # --- segmentation and the risk label ---------------------------------------------
 
 
@@ -541,6 +549,12 @@ def transaction_fraud_scores_job(spark: SparkSession, data_dir: str, cutoff="202
     )
 
 
+def woe_numeric_bins_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Numeric customer features cut into bins along which risk only rises or only falls."""
+    features = [f for f in CUSTOMER_NUMERIC_FEATURES if f != "transaction_count"]  # Frequency holds the same numbers
+    return numeric_bins(materialise(_labelled_table(spark, data_dir, snapshot)), features)
+
+
 def risk_share_by_country_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
     table = _labelled_table(spark, data_dir, snapshot)
     return (
@@ -687,6 +701,21 @@ def incremental_customer_aggregates_job(spark: SparkSession, data_dir: str) -> D
     return incremental.current_aggregates(spark, root, version)
 
 
+def amount_quantiles_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the amounts of the last day, week and month, from stored daily summaries.
+
+    Only batches that no earlier run has summarised are read.
+    """
+    root = table_path(spark, "daily_amount_summaries", source_key(data_dir))
+    raw = read_transactions(spark, data_dir)
+    pending, version = incremental.pending_batches(raw, root), max(incremental.applied_versions(spark, root), default=0) + 1
+    if version == 1 or not pending.isEmpty():
+        daily_summaries(ingest.load_transactions(pending)).write.mode("overwrite").parquet(f"{root}/summaries/version={version}")
+        incremental.record_batches(pending, root, version)
+    stored = [f"{root}/summaries/version={v}" for v in incremental.applied_versions(spark, root)]
+    return quantiles_of_periods(spark.read.parquet(*stored))
+
+
 def segment_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers' labels move from one scoring run to the next.
 
