@@ -44,6 +44,7 @@ from riskspark.session import source_key, table_path
 from riskspark.sources.csv_exports import scan_csv_lines, typed_transactions, validate_csv_lines
 from riskspark.sources.tables import read_csv_lines, read_risk_runs, read_transactions, table_location
 from riskspark.streaming import jobs as stream_jobs
+from riskspark.streaming.inactivity import current_lapses, inactivity_stream
 from riskspark.streaming.sinks import read_transaction_stream
 
 
@@ -688,6 +689,13 @@ def streaming_transaction_quarantine_job(spark: SparkSession, data_dir: str) ->
     return stream_jobs.current_quarantine(spark, root)
 
 
+def streaming_inactivity_alerts_job(spark: SparkSession, data_dir: str, lapse_days: int = 30) -> DataFrame:
+    """Customers who stopped transacting for ``lapse_days``, watched on the transaction stream."""
+    root = _stream_root(spark, f"inactivity_{lapse_days}d", data_dir)
+    inactivity_stream(_tx_stream(spark, data_dir), root, lapse_days)
+    return current_lapses(spark, root, lapse_days)
+
+
 def streaming_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _stream_root(spark, "daily_totals", data_dir)
     stream_jobs.daily_totals_stream(_tx_stream(spark, data_dir), root)

@@ -11,11 +11,13 @@ from riskspark.operators import customers as cust
 from riskspark.operators import profile as prof
 from riskspark.operators.ingest import load_transactions
 from riskspark.operators.quality import quarantined, with_reasons
-from riskspark.plans import incremental
+from riskspark.plans import incremental, reference_sql
 from riskspark.sources.tables import read_transactions
+from riskspark.streaming import inactivity
 from riskspark.streaming import jobs as sj
 from riskspark.streaming.sinks import read_transaction_stream
-from tests.compare import compare
+from tests.compare import compare, duck_result
+from tests.helpers import transactions
 
 SNAPSHOT = "2025-01-01 00:00:00"
 
@@ -128,3 +130,34 @@ def test_streaming_rfm_with_compaction_every_epoch_equals_batch(spark, staged, m
         "CustomerId", "last_transaction_time", "Recency", "Frequency", "Monetary"
     )
     assert compare(got.toPandas(), exp.toPandas()) is None
+
+
+def test_alerts_are_raised_once_and_withdrawn_by_late_rows(spark):
+    """Batches out of time order; one is run again, as after a failure."""
+    root = tempfile.mkdtemp(prefix="watch-")
+    watch = inactivity.InactivityWatch(root)
+
+    def batch(*rows):
+        return transactions(spark, [{"CustomerId": c, "TransactionStartTime": f"2024-{day}T00:00:00Z"} for c, day in rows])
+
+    def log(epoch):
+        rows = inactivity.alert_log(spark, root).where(F.col("epoch") == epoch).collect()
+        return sorted((r.CustomerId, f"{r.last_time:%m-%d}", r.change) for r in rows)
+
+    watch(batch(("a", "07-01"), ("b", "07-01"), ("b", "07-20")), 0)
+    assert log(0) == []
+    moved_on = batch((None, "08-01"), ("c", "07-31"))  # the clock also runs on rows without a customer
+    for _ in range(2):
+        watch(moved_on, 1)
+        assert log(1) == [("a", "07-01", "raised")]
+    watch(batch(("a", "07-31"), ("b", "09-30")), 2)  # exactly 30 days after the first, and a return
+    assert log(2) == [("a", "07-01", "withdrawn"), ("a", "07-31", "raised"), ("b", "07-20", "raised"), ("c", "07-31", "raised")]
+    watch(batch((None, "06-01")), 3)
+    assert log(3) == []
+    found = {(r.CustomerId, f"{r.last_time:%m-%d}", r.returned_at and f"{r.returned_at:%m-%d}") for r in inactivity.current_lapses(spark, root).collect()}
+    assert found == {("a", "07-31", None), ("b", "07-20", "09-30"), ("c", "07-31", None)}
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, staged, sf0001):
+    got = _run_in_waves(spark, staged, inactivity.inactivity_stream, lambda root: inactivity.current_lapses(spark, root))
+    assert compare(got.toPandas(), duck_result(sf0001, reference_sql.load("streaming_inactivity_alerts"))) is None
