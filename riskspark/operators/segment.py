@@ -8,10 +8,12 @@ K-means is Lloyd's algorithm written with the DataFrame API:
 * centres travel back into the plan as literals, so the nearest-centre
   expression is a plain projection inside whole-stage code generation and the
   plan does not grow round after round;
-* the start is k-means++ (Arthur and Vassilvitskii, 2007) with a keyed hash in
-  place of a random generator: each pick is a weighted sample taken as the
-  minimum of ``-ln(u) / w`` (Efraimidis and Spirakis), a distributed top-1, so
-  the result does not depend on partitioning.
+* standardised points are first counted on a grid of bounded size, and fitted
+  there; the rounds over all points only finish that fit. Other points start with
+  k-means++ (Arthur and Vassilvitskii, 2007) with a keyed hash in place of a
+  random generator: each pick is a weighted sample taken as the minimum of
+  ``-ln(u) / w`` (Efraimidis and Spirakis), a distributed top-1. So the result
+  does not depend on partitioning.
 
 Rounds run until the centres stop moving, so the result is a converged
 partition: every point is nearest its own cluster's mean.
@@ -19,8 +21,10 @@ partition: every point is nearest its own cluster's mean.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -221,6 +225,49 @@ def fit_kmeans(
     raise RuntimeError(f"k-means still moves after {max_rounds} rounds")
 
 
+#: Cells of the grid that standardised points are counted on; points beyond REACH count as lying there.
+CELL, REACH = 0.125, 6.0
+
+
+def grid_counts(points: DataFrame, features: list[str]) -> np.ndarray:
+    """Mean point and number of points of each grid cell, a row each, in a fixed order.
+
+    Three features have at most 97 cells each, whatever the number of points.
+    """
+    held = {f: F.greatest(F.lit(-REACH), F.least(F.lit(REACH), F.col(f))) for f in features}
+    cells = [F.round(c / CELL).cast("int").alias(f"_cell_{f}") for f, c in held.items()]
+    # Rounded, since a mean's last digits depend on the order of its sum.
+    means = [F.round(F.avg(c), 6).alias(f) for f, c in held.items()]
+    rows = points.groupBy(*cells).agg(*means, F.count(F.lit(1)).cast("double").alias("_n")).drop(*(f"_cell_{f}" for f in features))
+    found = np.array([tuple(r) for r in rows.collect()]).reshape(-1, len(features) + 1)
+    return found[np.lexsort(found.T)]
+
+
+def fit_grid(grid: np.ndarray, k: int, seed: int = 42, tries: int = 12) -> list[tuple[float, ...]] | None:
+    """Centres of the best of several weighted k-means fits to :func:`grid_counts`; None with fewer than ``k`` cells."""
+    places, weights = grid[:, :-1], grid[:, -1]
+    if len(places) < k:
+        return None
+    rng, best = np.random.default_rng(seed), (math.inf, None)
+    for _ in range(tries):
+        centres = places[rng.choice(len(places), p=weights / weights.sum())][None]
+        while len(centres) < k:
+            far = weights * ((places[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+            centres = np.vstack([centres, places[rng.choice(len(places), p=far / far.sum())]])
+        for _ in range(300):
+            distances = ((places[:, None] - centres) ** 2).sum(axis=2)
+            member = np.eye(k)[distances.argmin(axis=1)] * weights[:, None]
+            if not member.sum(axis=0).all():
+                break
+            moved = member.T @ places / member.sum(axis=0)[:, None]
+            still = np.allclose(moved, centres, rtol=0, atol=1e-9)
+            centres = moved
+            if still:
+                break
+        best = min(best, (float(weights @ distances.min(axis=1)), [tuple(map(float, c)) for c in centres]))
+    return best[1]
+
+
 def fit_kmeans_mllib(
     points: DataFrame, features: list[str], k: int, seed: int = 42, id_col: str = "CustomerId"
 ) -> KMeansModel:
@@ -305,5 +352,42 @@ def segment_rfm(
     if engine == "mllib":
         model = fit_kmeans_mllib(points, Z_FEATURES, k, seed, id_col)
     else:
-        model = fit_kmeans(points, Z_FEATURES, k, seed, id_col, n=scaler.count)
+        start = fit_grid(grid_counts(points, Z_FEATURES), k, seed)
+        model = fit_kmeans(points, Z_FEATURES, k, seed, id_col, n=scaler.count, start=start)
     return Segmentation(model, scaler)
+
+
+SEGMENT_COUNT_SCHEMA = (
+    "clusters int, Cluster int, customers long, z_recency double, z_log_frequency double, z_log_monetary double, "
+    "within_ss double, silhouette double, chosen boolean"
+)
+
+
+def compare_segment_counts(rfm: DataFrame, counts=range(2, 11), seed: int = 42, id_col: str = "CustomerId") -> DataFrame:
+    """Segmentations of the same customers into each number of clusters in ``counts``.
+
+    Returns a row per number and cluster: its size and mean point and, for the
+    whole segmentation, ``within_ss`` (sum of squared distances to the cluster
+    means), ``silhouette`` (over squared distances, from sums per cluster) and
+    ``chosen`` for the number with the greatest silhouette, the lowest of equals.
+    Numbers above that of distinct points are left out.
+    """
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import VectorAssembler
+
+    z, scaler = rfm_standardized(rfm)
+    checkpoint_dir(rfm.sparkSession)
+    points = VectorAssembler(inputCols=Z_FEATURES, outputCol="point").transform(z.select(id_col, *Z_FEATURES)).checkpoint()
+    distinct = points.select(*Z_FEATURES).distinct().limit(max(counts)).count()
+    grid = grid_counts(points, Z_FEATURES)
+    silhouette = ClusteringEvaluator(featuresCol="point", predictionCol="Cluster", distanceMeasure="squaredEuclidean")
+    found = []
+    for k in (k for k in counts if k <= distinct):
+        model = fit_kmeans(points, Z_FEATURES, k, seed, id_col, n=scaler.count, start=fit_grid(grid, k, seed))
+        clustered = model.assign(points)
+        spread = sum((F.var_pop(f) for f in Z_FEATURES), F.lit(0.0)) * F.count(F.lit(1))
+        clusters = clustered.groupBy("Cluster").agg(F.count(F.lit(1)), *[F.avg(f) for f in Z_FEATURES], spread).collect()
+        found.append((k, clusters, sum(c[-1] for c in clusters), float(silhouette.evaluate(clustered))))
+    best = max(found, key=lambda f: (f[3], -f[0]), default=(None,))[0]
+    rows = [(k, *tuple(c)[:-1], within, score, k == best) for k, clusters, within, score in found for c in clusters]
+    return rfm.sparkSession.createDataFrame(rows, SEGMENT_COUNT_SCHEMA)

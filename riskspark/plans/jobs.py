@@ -25,7 +25,7 @@ from riskspark.operators.evaluation import binary_metrics
 from riskspark.operators.history import transaction_history
 from riskspark.operators.periods import daily_summaries, quantiles_of_periods
 from riskspark.operators.risk import cluster_profile, label_shares, score_clusters
-from riskspark.operators.segment import Z_FEATURES, rfm_standardized
+from riskspark.operators.segment import Z_FEATURES, compare_segment_counts, rfm_standardized
 from riskspark.operators.survival import survival_curve
 from riskspark.plans.output import snapshot_key, write_partition
 from riskspark.plans.risk_table import (
@@ -152,6 +152,11 @@ def rfm_risk_label_job(
     return lab.customers.select("CustomerId", "Recency", "Frequency", "Monetary", "is_high_risk")
 
 
+def segment_count_choice_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT) -> DataFrame:
+    """Segmentations into 2 to 10 clusters side by side, to justify the number that the risk label rests on."""
+    return compare_segment_counts(_rfm_table(spark, data_dir, snapshot))
+
+
 def cluster_profile_job(spark: SparkSession, data_dir: str, snapshot=DEFAULT_SNAPSHOT, k: int = 3) -> DataFrame:
     lab = label_customers(_rfm_table(spark, data_dir, snapshot), k=k)
     return cluster_profile(lab.customers)

@@ -126,3 +126,8 @@ def test_column_profile_counts_nan_as_missing(spark):
     got = {r["column_name"]: r for r in prof.column_profile(transactions(spark, rows)).collect()}
     assert got["Amount"]["null_count"] == 1 and got["TransactionId"]["null_count"] == 0
     assert got["TransactionId"]["position"] == 1 and got["Amount"]["data_type"] == "double"
+
+
+def test_box_statistics_without_values_are_one_row(spark):
+    row = prof.box_stats(amounts(spark, [None, float("nan")]), "Amount").collect()
+    assert [tuple(r) for r in row] == [(None,) * 8 + (0,)]

@@ -1,10 +1,18 @@
 """Scaling, k-means and the cluster risk score."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskspark.operators.risk import pick_high_risk_cluster, score_clusters
-from riskspark.operators.segment import fit_kmeans, fit_kmeans_mllib, fit_standardizer, nearest_centre, segment_rfm
+from riskspark.operators.segment import (
+    compare_segment_counts,
+    fit_kmeans,
+    fit_kmeans_mllib,
+    fit_standardizer,
+    nearest_centre,
+    segment_rfm,
+)
 from riskspark.plans.jobs import _rfm_table
 from riskspark.plans.risk_table import label_customers
 
@@ -166,3 +174,40 @@ def test_unknown_engine_is_refused(spark, labelled):
     rfm, _ = labelled
     with pytest.raises(ValueError, match="unknown k-means engine"):
         segment_rfm(rfm, engine="other")
+
+
+def test_segment_counts_equal_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    rows = [(f"c{i}", int(rng.integers(0, 200)), int(rng.integers(1, 40)), float(rng.gamma(1.0, 900.0))) for i in range(150)]
+    rfm = spark.createDataFrame(rows + [("none", None, 3, 5.0)], "CustomerId string, Recency long, Frequency long, Monetary double")
+    got = compare_segment_counts(rfm, counts=range(2, 6)).collect()
+    raw = np.array([(r, np.log1p(f), np.log1p(m)) for _, r, f, m in rows])
+    z = (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    silhouettes = {}
+    for k in range(2, 6):
+        found = sorted((r for r in got if r.clusters == k), key=lambda r: r.Cluster)
+        means = np.array([r[3:6] for r in found])
+        own = ((z[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+        assert [r.customers for r in found] == np.bincount(own, minlength=k).tolist()
+        assert means == pytest.approx(np.array([z[own == c].mean(axis=0) for c in range(k)]))
+        assert found[0].within_ss == pytest.approx(((z - means[own]) ** 2).sum())
+        pairs = ((z[:, None] - z) ** 2).sum(axis=2)
+        score = []
+        for i, c in enumerate(own):
+            others = [pairs[i][own == d].mean() for d in range(k) if d != c]
+            size = (own == c).sum()
+            a, b = pairs[i][own == c].sum() / max(size - 1, 1), min(others)
+            score.append((b - a) / max(a, b) if size > 1 else 0.0)
+        silhouettes[k] = np.mean(score)
+        assert len({r.silhouette for r in found}) == 1 and found[0].silhouette == pytest.approx(silhouettes[k])
+    assert {r.clusters for r in got if r.chosen} == {max(silhouettes, key=silhouettes.get)}
+
+
+def test_fewer_distinct_points_than_segments(spark):
+    rfm = spark.createDataFrame([(f"c{i}", i % 3, 1, 1.0) for i in range(30)], "CustomerId string, Recency long, Frequency long, Monetary double")
+    assert {r.clusters for r in compare_segment_counts(rfm).collect()} == {2, 3}
+
+
+def test_the_grid_start_leaves_few_rounds(spark, labelled):
+    _, lab = labelled
+    assert lab.segmentation.model.rounds <= 15
