@@ -248,7 +248,7 @@ def fit_grid(grid: np.ndarray, k: int, seed: int = 42, tries: int = 12) -> list[
     places, weights = grid[:, :-1], grid[:, -1]
     if len(places) < k:
         return None
-    rng, best = np.random.default_rng(seed), (math.inf, None)
+    rng, best = np.random.default_rng(seed), (math.inf, [])
     for _ in range(tries):
         centres = places[rng.choice(len(places), p=weights / weights.sum())][None]
         while len(centres) < k:
@@ -264,7 +264,8 @@ def fit_grid(grid: np.ndarray, k: int, seed: int = 42, tries: int = 12) -> list[
             centres = moved
             if still:
                 break
-        best = min(best, (float(weights @ distances.min(axis=1)), [tuple(map(float, c)) for c in centres]))
+        # Tries often end in the same clusters: rounded and in order, these also get the same numbers.
+        best = min(best, (round(float(weights @ distances.min(axis=1)), 6), sorted(tuple(c) for c in centres.round(6).tolist())))
     return best[1]
 
 

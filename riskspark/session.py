@@ -71,7 +71,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 # Bumped whenever the layout or meaning of written tables changes, so state
 # written by an older release is never taken up as if it were current.
-TABLE_FORMAT = "v2"
+TABLE_FORMAT = "v3"
 
 
 def output_root(spark: SparkSession) -> str:

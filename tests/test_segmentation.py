@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from riskspark.operators.risk import pick_high_risk_cluster, score_clusters
 from riskspark.operators.segment import (
     compare_segment_counts,
+    fit_grid,
     fit_kmeans,
     fit_kmeans_mllib,
     fit_standardizer,
@@ -211,3 +212,11 @@ def test_fewer_distinct_points_than_segments(spark):
 def test_the_grid_start_leaves_few_rounds(spark, labelled):
     _, lab = labelled
     assert lab.segmentation.model.rounds <= 15
+
+
+def test_grid_fits_number_their_clusters_alike():
+    rng = np.random.default_rng(1)
+    grid = np.column_stack([np.vstack([rng.normal(m, 0.1, (40, 2)) for m in (-2, 0, 2)]), np.ones(120)])
+    starts = [fit_grid(grid, 3, seed) for seed in range(5)]
+    assert all(start == starts[0] == sorted(start) for start in starts)
+    assert fit_grid(grid[:2], 3) is None
