@@ -22,7 +22,7 @@ from riskspark.llm.scratch import small_batches, stored
 from riskspark.llm.words import mix
 
 #: Keys in a shard's arrays, and probes that one task handles at a time, on average.
-SHARD_KEYS, LOT_PROBES = 100_000, 20_000
+SHARD_KEYS, LOT_PROBES = 5_000, 20_000
 #: Shards there can be at most; beyond that, shards grow instead.
 MOST_SHARDS = 1 << 15
 SPACES = " \t\n\v\f\r"
@@ -71,7 +71,7 @@ class PerfectHash:
 
 
 def _line_rows(docs: DataFrame, least_chars: int) -> DataFrame:
-    """One row per line long enough to repeat: document, line number and 128 bits of its key."""
+    """One row per line long enough to repeat: document, hash of its text, line number and 128 bits of its key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,32 +85,42 @@ def _line_rows(docs: DataFrame, least_chars: int) -> DataFrame:
                         digests.append(hashlib.blake2b(key.encode(), digest_size=16).digest())
             halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()), *(pa.array(halves[:, i]) for i in (0, 1))],
-                ["doc_id", "line", "key", "check"],
+                [
+                    *(batch[c].take(pa.array(rows, pa.int64())) for c in ("doc_id", "version")),
+                    pa.array(numbers, pa.int32()), *(pa.array(halves[:, i]) for i in (0, 1)),
+                ],
+                ["doc_id", "version", "line", "key", "check"],
             )
 
-    rows = small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, line int, key long, check long")
+    text = F.col("text").cast("string")
+    rows = small_batches(docs).where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.alias("text"))
+    return rows.mapInArrow(run, "doc_id long, version long, line int, key long, check long")
 
 
 def _arrays(repeated: DataFrame) -> DataFrame:
-    """One row per shard: the hash's levels and the arrays it indexes."""
+    """One row per shard: the hash's levels and the arrays it indexes.
 
-    def build(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("key")
+    Lines that differ only in ``check`` can't share a hash; each further one goes to a further row.
+    """
+
+    def arrays(rows: pd.DataFrame) -> list:
         keys = rows["key"].to_numpy().view(np.uint64)
         table = PerfectHash(keys)
         order = np.argsort(table.number(keys))
         values = [rows[c].to_numpy(np.int64)[order].tobytes() for c in ("check", "uses", "first_doc")]
-        return pd.DataFrame([[rows["shard"].iloc[0], [np.packbits(x).tobytes() for x in table.levels], [len(x) for x in table.levels], *values]])
+        return [rows["shard"].iloc[0], [np.packbits(x).tobytes() for x in table.levels], [len(x) for x in table.levels], *values]
+
+    def build(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([arrays(part) for _, part in rows.groupby(rows.groupby("key").cumcount())])
 
     schema = "shard int, levels array<binary>, sizes array<long>, checks binary, uses binary, first_docs binary"
     return repeated.groupBy("shard").applyInPandas(build, schema)
 
 
 def repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
-    """``(doc_id, lines)``: the numbers of each document's lines to drop, as 32-bit integers.
+    """``(doc_id, version, lines)``: the numbers of each text's lines to drop, as 32-bit integers.
 
+    ``version`` is a hash of the text, since rows of one doc_id may have different texts.
     A line goes if its key has at least ``least_chars`` characters and also occurs
     in a document with a smaller doc_id.
     """
@@ -129,17 +139,19 @@ def repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
 
     def probe(lines: pd.DataFrame, arrays: pd.DataFrame) -> pd.DataFrame:
         if not len(lines) or not len(arrays):
-            return pd.DataFrame({"doc_id": [], "line": []})
-        found = arrays.iloc[0]
-        levels = [np.unpackbits(np.frombuffer(x, np.uint8), count=n).astype(bool) for x, n in zip(found["levels"], found["sizes"])]
-        number = PerfectHash(levels=levels).number(lines["key"].to_numpy().view(np.uint64))
-        checks, first_docs = (np.frombuffer(found[c], np.int64) for c in ("checks", "first_docs"))
-        known = (number >= 0) & (checks[number] == lines["check"].to_numpy())
-        return lines.loc[known & (first_docs[number] != lines["doc_id"].to_numpy()), ["doc_id", "line"]]
+            return pd.DataFrame({"doc_id": [], "version": [], "line": []})
+        repeats = np.zeros(len(lines), bool)
+        for found in arrays.to_dict("records"):
+            levels = [np.unpackbits(np.frombuffer(x, np.uint8), count=n).astype(bool) for x, n in zip(found["levels"], found["sizes"])]
+            number = PerfectHash(levels=levels).number(lines["key"].to_numpy().view(np.uint64))
+            checks, first_docs = (np.frombuffer(found[c], np.int64) for c in ("checks", "first_docs"))
+            known = (number >= 0) & (checks[number] == lines["check"].to_numpy())
+            repeats |= known & (first_docs[number] != lines["doc_id"].to_numpy())
+        return lines.loc[repeats, ["doc_id", "version", "line"]]
 
     key = ["shard", "lot"]
-    dropped = probes.groupBy(*key).cogroup(arrays.groupBy(*key)).applyInPandas(probe, "doc_id long, line int")
-    return dropped.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    dropped = probes.groupBy(*key).cogroup(arrays.groupBy(*key)).applyInPandas(probe, "doc_id long, version long, line int")
+    return dropped.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def without_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
@@ -148,9 +160,10 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     All columns stay, and ``n_lines`` and ``n_dropped`` are added (replacing columns
     of that name). Texts are split at line feeds; a null text has one empty line
     and stays null. Repeats within one document stay. Rows that repeat a doc_id
-    count as one document; rows without a doc_id are left alone.
+    count as one document, whose texts don't take lines from each other; rows
+    without a doc_id are left alone.
     """
-    dropped = stored(repeated_lines(docs, least_chars), "dropped-lines").withColumnRenamed("doc_id", "dropped_from")
+    dropped = stored(repeated_lines(docs, least_chars), "dropped-lines").withColumnsRenamed({"doc_id": "dropped_from", "version": "dropped_version"})
 
     @F.pandas_udf("string")
     def kept(texts: pd.Series, lines: pd.Series) -> pd.Series:
@@ -166,7 +179,12 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
     columns = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     return (
         docs.select(F.struct(*columns).alias("doc"))
-        .join(dropped, F.col("doc.doc_id").cast("long") == F.col("dropped_from"), "left")
+        # The same join at every size, so that disk use grows in proportion to the texts.
+        .join(
+            dropped.hint("merge"),
+            (F.col("doc.doc_id").cast("long") == F.col("dropped_from")) & (F.xxhash64(text) == F.col("dropped_version")),
+            "left",
+        )
         # Only texts that lose a line travel to Python.
         .withColumn("shorter", kept(F.when(touched, text), "lines"))
         .select(

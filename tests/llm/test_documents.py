@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from riskspark.llm import hash_tree, near_duplicates, toxicity
+from riskspark.llm import hash_tree, line_dedup, near_duplicates, toxicity
 from riskspark.llm.components import connected_components
 from riskspark.llm.decontaminate import contamination
 from riskspark.llm.line_dedup import PerfectHash, line_key, without_repeated_lines
@@ -115,6 +115,20 @@ def test_repeated_lines_leave_later_documents(spark, prose):
         assert got[i].text == (None if text is None else "\n".join(kept)) and got[i].lines == "x"
 
 
+def test_rows_of_one_id_lose_only_their_own_repeated_lines(spark):
+    rows = [(1, "a line that is shared\nfirst"), (2, "a line that is shared\nsecond"), (2, "only this row has it\nthird"), (2, None)]
+    left = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text, r.n_dropped) for r in left} == {
+        (1, "a line that is shared\nfirst", 0), (2, "second", 1), (2, "only this row has it\nthird", 0), (2, None, 0)
+    }
+
+
+def test_lines_whose_hashes_begin_alike_are_told_apart(spark):
+    repeated = spark.createDataFrame([(0, 5, 1, 2, 7), (0, 5, 2, 3, 8), (0, 6, 3, 2, 9)], "shard int, key long, check long, uses long, first_doc long")
+    rows = line_dedup._arrays(repeated).collect()
+    assert sorted(sorted(np.frombuffer(r.first_docs, np.int64).tolist()) for r in rows) == [[7, 9], [8]]
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = mix(np.arange(1, 5001, dtype=np.uint64))
     assert sorted(PerfectHash(keys).number(keys)) == list(range(5000))
