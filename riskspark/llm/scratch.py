@@ -27,11 +27,11 @@ def small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder in shared storage and read it back."""
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in shared storage, with the Parquet writer's ``options``, and read it back."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

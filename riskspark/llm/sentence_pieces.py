@@ -24,20 +24,24 @@ from riskspark.llm.scratch import small_batches
 MARKER = "▁"
 #: Distinct words a worker keeps. Beyond it the older half stays, as common words are met early.
 TABLE_WORDS = 500_000
+#: Characters of the longest word that is kept: text without spaces is one long word, which hardly ever repeats.
+KEPT_CHARS = 64
 #: Characters of text handled at once.
 SLICE_CHARS = 4_000_000
 _CHUNK = re.compile(" +[^ ]*")
 
 
 class _WordTable(dict):
-    """The ids of each word met so far; a new word is segmented when it is looked up."""
+    """The ids of each word met so far, unless it is very long; a new word is segmented when it is looked up."""
 
     def __init__(self, segment: Callable[[str], list[int]], known: dict[str, bytes]):
         super().__init__(known)
         self.segment = segment
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = array("I", self.segment(word)).tobytes()
+        ids = array("I", self.segment(word)).tobytes()
+        if len(word) <= KEPT_CHARS:
+            self[word] = ids
         return ids
 
 

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,59 +66,70 @@ def write_token_shards(docs: DataFrame, model_file: str, path: str, key: int = 1
     the first id; a longer document goes on in the slot of the next sequence. Null
     texts have the begin and end ids alone.
 
-    The texts are read twice, for the counts and for the ids, which is cheaper
-    than keeping the ids; a partition that comes out different fails the job.
+    Texts are encoded once. The packed sequences wait in shared storage until
+    their number is known, which the permutation needs, and travel to their shards
+    compressed.
     """
     model = read_model(model_file)
     rows = small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text, without ids, and one for each sequence, without a size."""
+        part, before, left, end = TaskContext.get().partitionId(), 0, np.empty(0, "<u2"), None
+
+        def packed(doc_ids: pa.Array, sizes: pa.Array, starts: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), part)), pa.array(starts), doc_ids, sizes, ids], ["part", "start", "doc_id", "n_tokens", "ids"])
+
+        def sequences(tokens: np.ndarray, start: int) -> pa.RecordBatch:
+            bodies = [x.tobytes() for x in tokens.reshape(-1, SEQUENCE_TOKENS)]
+            none = pa.nulls(len(bodies), pa.int64())
+            return packed(none, none, start + np.arange(len(bodies)) * SEQUENCE_TOKENS, pa.array(bodies, pa.binary()))
+
         for doc_ids, ids in _token_runs(batches, model):
             sizes = np.array([len(x) for x in ids])
-            starts = before + np.cumsum(sizes) - sizes
+            yield packed(doc_ids, pa.array(sizes), before + np.cumsum(sizes) - sizes, pa.nulls(len(ids), pa.binary()))
+            tokens = np.concatenate([left, *ids])
+            whole = len(tokens) // SEQUENCE_TOKENS * SEQUENCE_TOKENS
+            yield sequences(tokens[:whole], before - len(left))
             before += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(sizes), pa.array(np.full(len(sizes), part)), pa.array(starts)], ["doc_id", "n_tokens", "part", "start"])
+            left, end = tokens[whole:], ids[-1][-1]
+        if len(left):
+            yield sequences(np.concatenate([left, np.full(SEQUENCE_TOKENS - len(left), end)]), before - len(left))
 
-    places = stored(rows.mapInArrow(count, "doc_id long, n_tokens long, part long, start long"), "token-counts")
+    encoded = rows.mapInArrow(pack, "part long, start long, doc_id long, n_tokens long, ids binary")
+    encoded = stored(encoded, "token-sequences", compression="zstd")
+    places = encoded.where("n_tokens is not null").drop("ids")
+    sequences = encoded.where("n_tokens is null")
     # One number for each input partition.
-    sizes = places.groupBy("part").agg(F.max(F.col("start") + F.col("n_tokens")).alias("n")).orderBy("part").collect()
-    counts = {row["part"]: -(-row["n"] // SEQUENCE_TOKENS) for row in sizes}
+    counts = {row["part"]: row["n"] for row in sequences.groupBy("part").agg(F.count("*").alias("n")).orderBy("part").collect()}
     firsts = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist()))
     total = sum(counts.values())
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, done, left, end = TaskContext.get().partitionId(), 0, np.empty(0, "<u2"), None
+    def slots(parts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return training_slots(np.array([firsts[part] for part in parts], np.int64) + starts // SEQUENCE_TOKENS, total, key)
 
-        def records(tokens: np.ndarray) -> pa.RecordBatch:
-            own = np.arange(done, done + len(tokens) // SEQUENCE_TOKENS) + firsts[part]
-            bodies = [x.tobytes() for x in tokens.reshape(-1, SEQUENCE_TOKENS)]
-            return pa.RecordBatch.from_arrays([pa.array(training_slots(own, total, key)), pa.array(bodies, pa.binary())], ["slot", "ids"])
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in batches:
+            own = slots(batch["part"].to_numpy(), batch["start"].to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array((compress(x) for x in batch["ids"].to_pylist()), pa.binary())], ["slot", "ids"])
 
-        for _, ids in _token_runs(batches, model):
-            tokens = np.concatenate([left, *ids])
-            whole = len(tokens) // SEQUENCE_TOKENS * SEQUENCE_TOKENS
-            left, end = tokens[whole:], ids[-1][-1]
-            yield records(tokens[:whole])
-            done += whole // SEQUENCE_TOKENS
-        if len(left):
-            yield records(np.concatenate([left, np.full(SEQUENCE_TOKENS - len(left), end)]))
-            done += 1
-        if done != counts.get(part, 0):
-            raise RuntimeError("an input partition changed between the two passes")
+    @F.pandas_udf("binary")
+    def plain(ids: pd.Series) -> pd.Series:
+        return ids.map(zstandard.ZstdDecompressor().decompress)
 
     shard = (F.col("slot") / SHARD_SEQUENCES).cast("int")
     (
-        rows.mapInArrow(pack, "slot long, ids binary").withColumn("shard", shard)
+        sequences.select("part", "start", "ids").mapInArrow(place, "slot long, ids binary").withColumn("shard", shard)
         .repartitionById(max(-(-total // SHARD_SEQUENCES), 1), F.col("shard")).sortWithinPartitions("shard", "slot")
         # The text writer puts a string's bytes out as they are.
-        .select("shard", F.col("ids").cast("string").alias("record"))
+        .select("shard", plain("ids").cast("string").alias("record"))
         .write.partitionBy("shard").text(path)
     )
 
     @F.pandas_udf("long")
     def slot(parts: pd.Series, starts: pd.Series) -> pd.Series:
-        return pd.Series(training_slots(parts.map(firsts).to_numpy(np.int64) + starts.to_numpy() // SEQUENCE_TOKENS, total, key))
+        return pd.Series(slots(parts.to_numpy(), starts.to_numpy()))
 
     return places.withColumn("slot", slot("part", "start")).select(
         "doc_id", "n_tokens", shard.alias("shard"),
