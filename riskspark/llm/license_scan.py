@@ -4,7 +4,8 @@ Every run of words in a file, across line breaks, is compared with templates of
 about the same length by the cosine of their TF-IDF vectors. The vectors are sparse: only
 words of the templates count, and their weights come from all scanned lines. Names
 and versions tell licences apart, so a run that lacks those of a template is no
-match. A licence file is what its heading says, since its text may name other
+match, and so is one with a word that marks a relative of the licence, or that is
+denied. A licence file is what its heading says, since its text may name other
 licences. A file without a licence of its own takes that of the nearest directory
 above it that holds a licence file.
 """
@@ -34,18 +35,36 @@ TEMPLATES = [
     ("GPL-2.0", "gnu general public license as published by the free software foundation either version 2 of the license"),
     ("GPL-3.0", "gnu general public license as published by the free software foundation either version 3 of the license"),
     ("LGPL-3.0", "gnu lesser general public license as published by the free software foundation either version 3 of the license"),
+    ("LGPL-2.1", "licensed under the gnu lesser general public license version 2.1"),
+    ("LGPL-2.1", "gnu lesser general public license as published by the free software foundation either version 2.1 of the license"),
+    ("AGPL-3.0", "licensed under the gnu affero general public license version 3"),
+    ("AGPL-3.0", "gnu affero general public license as published by the free software foundation either version 3 of the license"),
     ("MPL-2.0", "subject to the terms of the mozilla public license version 2.0"),
-    ("BSD-3-Clause", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("BSD-2-Clause", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("BSD-3-Clause", "names of its contributors may be used to endorse or promote products derived from this software"),
     ("BSD-3-Clause", "released under the bsd license"),
-    ("CC-BY-4.0", "licensed under cc by 4.0"),
-    ("CC-BY-NC-4.0", "licensed under cc by nc 4.0"),
-    ("CC-BY-SA-4.0", "licensed under cc by sa 4.0"),
+    ("ISC", "released under the isc license"),
+    ("ISC", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("Unlicense", "free and unencumbered software released into the public domain"),
 ]
+#: Creative Commons licences: the parts of their short and long names.
+for parts in ("by", "by nc", "by sa", "by nd", "by nc sa", "by nc nd"):
+    long = [{"by": "attribution", "nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}[part] for part in parts.split()]
+    name = f"CC-{parts.upper().replace(' ', '-')}-4.0"
+    TEMPLATES += [(name, f"licensed under cc {parts} 4.0"), (name, f"creative commons {' '.join(long)} 4.0 international license")]
 TEMPLATES += [(name, f"spdx license identifier {name.lower()}") for name in dict.fromkeys(name for name, _ in TEMPLATES)]
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 #: Words that a match must share with its template, as it must all numbers.
-TELLING = set("license spdx apache mit gnu lesser gpl lgpl mozilla mpl bsd cc by nc sa unlicense hereby redistribution unencumbered".split())
+TELLING = set(
+    "license spdx apache mit gnu lesser affero gpl lgpl agpl mozilla mpl bsd isc cc by nc sa nd attribution noncommercial sharealike noderivatives "
+    "unlicense hereby charge fee redistribution endorse unencumbered".split()
+)
+#: Words that a match must not have unless its template has them: they mark a relative of the licence, or deny it.
+PARTING = set("lesser library affero nc sa nd noncommercial sharealike noderivatives not".split())
+#: Words of a denied statement, from "not" on.
+DENIED_WORDS = 10
+#: Licences whose whole text is also part of a longer one, which counts if its own part is there.
+LONGER, LONGER_SCORE = {"BSD-2-Clause": "BSD-3-Clause"}, 0.7
 #: Words that a statement may have besides those of its template, and words at the start of a licence file that name it.
 MORE_WORDS, HEADING_WORDS = 4, 24
 #: Characters of a text that are split into words at a time.
@@ -53,7 +72,7 @@ SLICE_CHARS = 1 << 16
 #: Versions count without their final zeros: 2.0 is 2.
 _WORD = re.compile(r"(\d+(?:\.\d*[1-9]\d*)*|[a-z]+)(?:\.0+(?!\d))*")
 _BREAK = re.compile(r"[^0-9a-z.]")
-_WORDS = sorted({word for _, text in TEMPLATES for word in _WORD.findall(text)})
+_WORDS = sorted(PARTING | {word for _, text in TEMPLATES for word in _WORD.findall(text)})
 
 
 def _word_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,6 +86,10 @@ def _word_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([None, *found], pa.string()), pa.array([lines, *found.values()], pa.int64())], ["word", "n"])
 
 
+def _highest(scores: dict[str, float]) -> tuple[float, str | None]:
+    return max(((score, name) for name, score in sorted(scores.items())), key=lambda x: x[0], default=(0.0, None))
+
+
 class TemplateMatcher:
     """Finds the template nearest to any run of a text's words by TF-IDF cosine."""
 
@@ -82,27 +105,41 @@ class TemplateMatcher:
             telling = {self.numbers[word] for word in words if word in TELLING or word[0].isdigit()}
             # A statement may have a few words more than its template; the form of an identifier line is fixed.
             for more in (0,) if "spdx" in words else (0, MORE_WORDS):
-                self.templates.append((name, len(words) + more, telling, vector / np.linalg.norm(vector) * self.weights))
-        self.longest = max(size for _, size, _, _ in self.templates)
+                parting = [self.numbers[word] for word in PARTING.difference(words)]
+                self.templates.append((name, len(words) + more, telling, parting, vector / np.linalg.norm(vector) * self.weights))
+        self.shared = max(size for _, size, *_ in self.templates) - 1
 
     def _slices(self, text: str) -> Iterator[np.ndarray]:
         """The numbers of a text's words, in slices that share enough words for no run to be cut."""
-        shared = blank = np.full(self.longest - 1, len(self.weights) - 1)
+        shared = blank = np.full(self.shared, len(self.weights) - 1)
         start = 0
         while start < len(text):
             end = _BREAK.search(text, start + SLICE_CHARS)
             end = end.start() if end else len(text)
             words = [self.numbers.get(word, 0) for word in _WORD.findall(text, start, end)]
             words = np.concatenate([shared, np.array(words, np.int64), blank[: len(blank) * (end == len(text))]])
-            yield words
+            yield self._without_denied(words)
             shared, start = words[len(words) - len(blank) :], end
 
-    def _best(self, words: np.ndarray) -> tuple[float, str | None]:
-        best, present = (0.0, None), set(np.unique(words).tolist())
-        for name, size, telling, values in self.templates:
+    def _without_denied(self, words: np.ndarray) -> np.ndarray:
+        """``words`` with "not" in place of each statement that follows it, as in "not licensed under"."""
+        verbs = np.isin(words, [self.numbers[word] for word in ("licensed", "released", "subject", "under")])
+        starts = np.flatnonzero(words == self.numbers["not"])
+        starts = starts[[verbs[i + 1 : i + 3].any() for i in starts]] if len(starts) else starts
+        spans = (starts[:, None] + np.arange(DENIED_WORDS)).ravel()
+        words[spans[spans < len(words)]] = self.numbers["not"]
+        return words
+
+    def _scores(self, words: np.ndarray) -> dict[str, float]:
+        """The highest cosine of each licence that has a match."""
+        best, present = {}, set(np.unique(words).tolist())
+        for name, size, telling, parting, values in self.templates:
             if not telling <= present:
                 continue
             whole = np.ones(len(words) - size + 1, bool)
+            for word in present.intersection(parting):
+                seen = np.concatenate([[0], np.cumsum(words == word)])
+                whole &= seen[size:] == seen[:-size]
             for word in telling:
                 seen = np.concatenate([[0], np.cumsum(words == word)])
                 whole &= seen[size:] > seen[:-size]
@@ -111,24 +148,25 @@ class TemplateMatcher:
                 continue
             repeats = np.where(runs > 0, sum(runs == runs[:, i : i + 1] for i in range(size)), 1)
             score = float((values[runs].sum(axis=1) / np.sqrt((self.weights[runs] ** 2 * repeats).sum(axis=1))).max())
-            if score > best[0] + 1e-9:
-                best = score, name
+            best[name] = max(best.get(name, 0.0), round(score, 9))
         return best
 
     def best(self, text: str, least_heading: float | None = None) -> tuple[float, str | None]:
-        """The highest cosine and its licence; ties go to the earlier template.
+        """The highest cosine and its licence; ties go to the first by name.
 
-        With ``least_heading``, a heading that scores as much decides alone.
+        With ``least_heading``, a heading that scores as much decides alone, unless
+        a longer licence begins in the same way.
         """
-        best = 0.0, None
+        scores: dict[str, float] = {}
         for i, words in enumerate(self._slices(text.lower())):
             if i == 0 and least_heading is not None:
-                blank = words[: self.longest - 1]
-                heading = self._best(np.concatenate([words[: len(blank) + HEADING_WORDS], blank]))
-                if heading[0] >= least_heading:
+                blank = words[: self.shared]
+                heading = _highest(self._scores(np.concatenate([words[: len(blank) + HEADING_WORDS], blank])))
+                if heading[0] >= least_heading and heading[1] not in LONGER:
                     return heading
-            best = max(best, self._best(words), key=lambda x: x[0])
-        return best
+            for name, score in self._scores(words).items():
+                scores[name] = max(scores.get(name, 0.0), score)
+        return _highest({name: score for name, score in scores.items() if scores.get(LONGER.get(name), 0.0) < LONGER_SCORE})
 
 
 def file_licenses(files: DataFrame, least_score: float = 0.7) -> DataFrame:

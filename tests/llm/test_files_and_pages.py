@@ -111,7 +111,31 @@ def test_licenses_are_found_in_long_lines_and_identifiers(spark):
     files["end.js"] = (" ".join(f"w{i}" for i in range(30_000)) + " released under the MIT license", "MIT")
     names = ["MIT", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "Apache-2.0", "BSD-3-Clause", "MPL-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "Unlicense"]
     files |= {f"by-{name}.c": (f"/* SPDX-License-Identifier: {name} */\nint x;", name) for name in names}
-    files |= {"later.c": ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), "other.c": ("// SPDX-License-Identifier: BSD-2-Clause", None)}
+    files |= {"later.c": ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), "other.c": ("// SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"), "none.c": ("// SPDX-License-Identifier: Zlib", None)}
     rows = [(path, text) for path, (text, _) in files.items()]
     got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {path: name for path, (_, name) in files.items()}
+
+
+def test_relatives_of_a_license_are_told_apart(spark):
+    header = (
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} General Public License as published by\n"
+        "the Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    )
+    bsd = (
+        "Copyright (c) 2020, Some Body\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+        "following conditions are met:\n1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce it.\n"
+    )
+    clause = "3. Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without permission."
+    isc = "ISC License\n\nCopyright (c) 2020 Some Body\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that"
+    files = {
+        "a.c": (header.format("Affero", "3"), "AGPL-3.0"), "b.c": (header.format("Lesser", "2.1"), "LGPL-2.1"), "c.c": (header.format("", "3"), "GPL-3.0"),
+        "d/LICENSE": ("GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n" + "text " * 50, "AGPL-3.0"),
+        "e/LICENSE": (bsd, "BSD-2-Clause"), "f/LICENSE": (bsd + clause, "BSD-3-Clause"), "g/LICENSE": (isc, "ISC"), "h.c": (isc[50:], "ISC"),
+        "i.md": ("Licensed under CC BY-NC-ND 4.0", "CC-BY-NC-ND-4.0"), "j.md": ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        "k.md": ("Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+        "l.md": ("This is not released under the MIT License.", None), "n.md": ("This notice may not be removed. Released under the MIT License.", "MIT"), "m.md": ("It was not ever released under the MIT license", None),
+    }
+    rows = [(path, text) for path, (text, _) in files.items()] + [("plain.txt", "line\n" * 2000)]
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert {path: got[path] for path in files} == {path: name for path, (_, name) in files.items()}
