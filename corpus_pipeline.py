@@ -31,12 +31,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document holds; ``n_chars`` follows the text."""
-    left = without_repeated_lines(docs)
-    length = F.when(F.col("n_dropped") > 0, F.length("text").cast("long"))
-    return left.select(
-        *(F.coalesce(length, F.col(c)).cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c for c in docs.columns)
-    )
+    """Documents without the lines that an earlier document holds; ``n_chars`` follows the text.
+
+    A document that loses lines and has no other text goes: earlier ones hold all of it.
+    """
+    left = without_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    shorter = F.col("n_dropped") > 0
+    values = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in values:
+        length = F.when(shorter, F.length("text")).otherwise(values["n_chars"])
+        values["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return left.where(~shorter | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*(value.alias(c) for c, value in values.items()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no ten-word passage of a benchmark item."""
-    return _without(docs, contamination(docs, read_table(spark, data_dir, "benchmark")).where("n_hit > 0"))
+    """Documents that hold no ten-word passage of a benchmark item.
+
+    Shorter items are left out: clean documents may hold a few common words too.
+    """
+    items = read_table(spark, data_dir, "benchmark")
+    items = items.where(F.regexp_count(F.lower("text"), F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")) >= 10)
+    return _without(docs, contamination(docs, items).where("n_hit > 0"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
