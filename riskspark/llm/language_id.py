@@ -47,7 +47,10 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
 def word_model(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, sorted word hashes, and each word's log likelihoods, from ``docs (text, lang)``."""
     sample = docs.where("text is not null and lang is not null").select(F.col("text").cast("string"), F.col("lang").cast("string"))
-    sample = small_batches(sample).orderBy(F.xxhash64("text")).limit(SAMPLE_ROWS)
+    # Hashes alone are sorted; then the chosen texts are joined, each once however many copies it has.
+    hashed = small_batches(sample).withColumn("hash", F.xxhash64("text"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(SAMPLE_ROWS)
+    sample = hashed.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("text").alias("text"), F.min("lang").alias("lang")).drop("hash")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -97,7 +97,8 @@ def write_token_shards(docs: DataFrame, model_file: str, path: str, key: int = 1
             yield sequences(np.concatenate([left, np.full(SEQUENCE_TOKENS - len(left), end)]), before - len(left))
 
     encoded = rows.mapInArrow(pack, "part long, start long, doc_id long, n_tokens long, ids binary")
-    encoded = stored(encoded, "token-sequences", compression="zstd")
+    # Ids compress better in large pages.
+    encoded = stored(encoded, "token-sequences", compression="zstd", **{"parquet.page.size": str(8 << 20)})
     places = encoded.where("n_tokens is not null").drop("ids")
     sequences = encoded.where("n_tokens is null")
     # One number for each input partition.
