@@ -22,6 +22,8 @@ from riskspark.llm.words import LETTERED, Words, hashed_words, mix
 
 #: Labelled texts to learn words from, and words of each language in the model, at most.
 SAMPLE_ROWS, MODEL_WORDS = 20_000, 4096
+#: Parts that each language's words are ranked in.
+WORD_PARTS = 64
 #: Words that the mix of all languages counts for in each.
 PARENT_WORDS = 100.0
 #: Pages that a host's or domain's parent counts for, and the most a text may say (in nats).
@@ -67,8 +69,12 @@ def word_model(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     counts = stored(sample.mapInArrow(count, "lang string, word long, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "language-words")
     totals = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").collect()}
     # The commonest of each language, or a large language would leave no room for the words of a small one.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    common = counts.withColumn("place", place).where(F.col("place") <= MODEL_WORDS).select("word").distinct()
+    # The first of each part of a language's words are found first, so no task ranks a whole language.
+    common = counts.withColumn("part", F.pmod("word", F.lit(WORD_PARTS)))
+    for key in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("n"), "word"))
+        common = common.withColumn("place", place).where(F.col("place") <= MODEL_WORDS)
+    common = common.select("word").distinct()
     rows = counts.join(F.broadcast(common), "word").collect()  # a row for each model word and language at most
     words = np.unique(np.array([row["word"] for row in rows], np.int64).view(np.uint64))
     uses = np.zeros((len(words), len(totals)))
