@@ -83,6 +83,18 @@ def test_streaming_quarantine_equals_batch(spark, staged):
     assert compare(got.toPandas(), exp.toPandas()) is None
 
 
+def test_quarantine_keeps_no_cached_copy_of_a_batch(spark, monkeypatch):
+    """A cached copy is read back in blocks as large as a whole scan task's rows."""
+    root = tempfile.mkdtemp(prefix="split-")
+    batch = transactions(spark, [{"TransactionId": "T1", "CustomerId": "C", "Amount": 1.0, "TransactionStartTime": "2024-07-01T00:00:00Z"}, {}])
+    monkeypatch.setattr(type(batch), "persist", lambda *_: pytest.fail("the batch was cached"))
+    sj._QuarantineSplit(root)(batch, 0)
+    assert [r["TransactionId"] for r in sj.current_clean(spark, root).collect()] == ["T1"]
+    assert [r["reasons"] for r in sj.current_quarantine(spark, root).collect()] == [
+        ["missing_transaction_id", "missing_customer_id", "bad_start_time", "missing_amount"]
+    ]
+
+
 def test_incremental_aggregates_restart(spark, sf0001):
     raw = read_transactions(spark, sf0001)
     root = tempfile.mkdtemp(prefix="incremental-")
