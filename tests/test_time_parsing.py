@@ -1,6 +1,7 @@
 """Start-time parsing: wall clock kept, zones ignored, anything non-ISO null; strict mode fails."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -70,3 +71,10 @@ def test_time_features_ignore_session_zone(spark):
         assert row["h"] == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_time_is_matched_against_one_pattern(spark):
+    """Readers of transactions parse the time of every row, often more than once."""
+    times = spark.range(1).select(parse_wallclock(F.col("id").cast("string")).alias("t"))
+    plan = times._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall("rlike|regexp_", plan.lower())) == 1
