@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from riskspark.llm.scratch import small_batches
 
 MARKER = "▁"
-#: Distinct words a worker keeps. Beyond it the older half stays, as common words are met early.
-TABLE_WORDS = 500_000
+#: Distinct words a worker keeps, at some 200 bytes each, for as long as it runs. Beyond it the older half stays, as
+#: common words are met early; most others never come again, so a larger table would save little.
+TABLE_WORDS = 200_000
 #: Characters of the longest word that is kept: text without spaces is one long word, which hardly ever repeats.
 KEPT_CHARS = 64
-#: Characters of text handled at once.
-SLICE_CHARS = 4_000_000
+#: Characters of text handled at once. A worker also holds their ids and the decoded text, some of it twice.
+SLICE_CHARS = 1_000_000
 _CHUNK = re.compile(" +[^ ]*")
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import sys
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from riskspark.llm.components import connected_components
 from riskspark.llm.decontaminate import contamination
 from riskspark.llm.line_dedup import PerfectHash, line_key, without_repeated_lines
 from riskspark.llm.near_duplicates import near_duplicate_groups
-from riskspark.llm.sentence_pieces import encoded_texts
+from riskspark.llm.sentence_pieces import PieceCodec, encoded_texts
 from riskspark.llm.words import mix
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -231,3 +232,13 @@ def test_empty_tables(spark):
         hash_tree.placed(docs, tree, tree), toxicity.toxicity_scores(docs, model),
     ]
     assert [df.count() for df in results] == [0] * 6
+
+
+def test_words_that_never_come_again_take_little_of_a_workers_memory():
+    """Made-up words, each met once; workers keep their table from task to task."""
+    with open(MODEL, "rb") as file:
+        own = PieceCodec(file.read())
+    for first in range(0, 480_000, 20_000):
+        own.encode([" ".join(f"w{n}" for n in range(first, first + 20_000))])
+    held = sys.getsizeof(own.table) + sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in own.table.items())
+    assert held < 50_000_000
