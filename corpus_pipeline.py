@@ -35,7 +35,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A document that loses lines and has no other text goes: earlier ones hold all of it.
     """
-    left = without_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    left = without_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     shorter = F.col("n_dropped") > 0
     values = {c: F.col("row")[c] for c in docs.columns} | {"text": F.col("text")}
     if "n_chars" in values:

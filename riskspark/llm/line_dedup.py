@@ -173,6 +173,8 @@ def without_repeated_lines(docs: DataFrame, least_chars: int = 10) -> DataFrame:
 
         return pd.Series([None if gone is None else one(text, gone) for text, gone in zip(texts, lines)], dtype=object)
 
+    # A filter on the new text would else be moved below this step with a copy of it, in a second Python worker per task.
+    kept = kept.asNondeterministic()
     text = F.col("doc.text").cast("string")
     touched = F.col("lines").isNotNull()
     breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))

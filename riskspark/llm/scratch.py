@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from riskspark.session import scratch_path
 
 
-#: Arrow batches of texts, in bytes. A task holds several copies of a batch, in the JVM and in Python.
-BATCH_BYTES = 8 << 20
+#: Arrow batches of texts, in bytes. A task holds several copies of a batch, in the JVM and in Python, and both keep
+#: the memory for later tasks. Texts are hashed in smaller slices anyway, so larger batches would save no time.
+BATCH_BYTES = 2 << 20
 
 
 def small_batches(df: DataFrame) -> DataFrame:

@@ -37,6 +37,12 @@ def test_repeated_lines_leave_no_empty_remains(spark, made):
     assert (rows[13].text, rows[14].text) == (None, "")
 
 
+def test_lines_are_cut_once_and_texts_shuffled_once(spark, made):
+    left = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{made}/documents.parquet"), made)
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and plan.count("text, text") == 1
+
+
 def test_only_whole_passages_count_as_contamination(spark, made):
     docs = spark.read.parquet(f"{made}/documents.parquet")
     left = corpus_pipeline.drop_contaminated(spark, docs, made)
